@@ -613,3 +613,29 @@ def monthly_refresh(spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF
     for month in load:
         ingest_month(spark, sf_dir, wh, month, build=True)
     return wh.read("leads").where(F.col(MONTH).isin(load))
+
+
+# -------------------------------------------------------------------- streaming
+
+
+def snapshot_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the registry tables into a new warehouse until idle; return the history."""
+    from cadastra.streaming.archives import run_until_idle
+    from cadastra.streaming.snapshots import start_snapshot_stream
+
+    wh = Warehouse(spark, new_run_dir(spark, "snapshot_stream"))
+    query = start_snapshot_stream(spark, sf_dir, wh, os.path.join(wh.root, "_checkpoint"))
+    run_until_idle(query)
+    return wh.read("leads")
+
+
+def archive_stream_expand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream landed archives into their month folders until idle; return all outcome rows."""
+    from cadastra.streaming.archives import read_outcomes, run_until_idle, start_archive_stream
+    from cadastra.streaming.sources import read_stream
+
+    target = new_run_dir(spark, "archive_stream")
+    outcomes = os.path.join(target, "_expansao")
+    query = start_archive_stream(read_stream(spark, sf_dir, "pacotes", 1), target, outcomes, os.path.join(target, "_checkpoint"))
+    run_until_idle(query)
+    return read_outcomes(spark, outcomes)

@@ -98,6 +98,14 @@ SELECT {LEAD_COLUMNS_SQL}, '2024-10' AS data_referencia FROM reloaded r
 WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.data_referencia = '2024-10' AND h.cnpj = r.cnpj)"""
 )
 
+SNAPSHOT_STREAM = (
+    SNAPSHOT_RELOAD_REPUBLISHED.replace(
+        f"SELECT {LEAD_COLUMNS_SQL}, '2024-10' AS data_referencia FROM reloaded r",
+        f"SELECT {HISTORY_COLUMNS_SQL} FROM history UNION ALL "
+        f"SELECT {LEAD_COLUMNS_SQL}, '2024-10' AS data_referencia FROM reloaded r",
+    )
+)
+
 ACTIVE_ESTABLISHMENTS = (
     f"SELECT {STAGED_COLUMNS_SQL}, data_referencia, arquivo FROM estabelecimentos WHERE situacao_cadastral = '02'"
 )
@@ -416,4 +424,5 @@ def reference_queries() -> dict[str, str]:
         "snapshot_reload_republished": SNAPSHOT_RELOAD_REPUBLISHED,
         "load_updated_months": LOAD_UPDATED_MONTHS,
         "scan_companies_legacy_swap": SCAN_COMPANIES_LEGACY_SWAP,
+        "snapshot_stream": SNAPSHOT_STREAM,
     }
