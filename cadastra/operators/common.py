@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookups above this many rows are joined with a shuffle instead of a broadcast.
@@ -36,3 +36,18 @@ def months_before_first(df: DataFrame, bad_months: DataFrame, column: str = "dat
     """
     first_bad = bad_months.select(F.min(column)).scalar()
     return df.where(F.col(column) < F.coalesce(first_bad, F.lit(NO_MONTH)))
+
+
+def stop_at_first_bad(df: DataFrame, flags: DataFrame, column: str = "data_referencia") -> DataFrame:
+    """Keep rows of months before the first month flagged bad.
+
+    ``flags`` holds ``(month, _bad)`` rows, any number per month.  They are
+    reduced to one row per month (a handful of rows), a running "any bad so
+    far" is taken in month order, and the surviving months are broadcast
+    into a semi join.  When ``flags`` is derived from ``df`` itself, both
+    uses share one shuffle (exchange reuse), so the data is aggregated once.
+    """
+    per_month = flags.groupBy(column).agg(F.max("_bad").alias("_bad"))
+    upto = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    ok = per_month.coalesce(1).select(column, F.max("_bad").over(upto).alias("_stop")).where(~F.col("_stop"))
+    return df.join(F.broadcast(ok.select(column)), column, "left_semi")

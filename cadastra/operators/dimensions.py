@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.common import NO_MONTH, bounded_broadcast, months_before_first
+from cadastra.operators.common import NO_MONTH, bounded_broadcast, stop_at_first_bad
 
 # Text column of each lookup, by table name.
 LOOKUP_TEXT = {"dim_cnae": "descricao", "dim_municipio": "nome"}
@@ -57,6 +57,15 @@ def dimension_violations(lookup: DataFrame, months: DataFrame | list[str] | None
     return repeated_new.unionByName(null_while_empty)
 
 
+def _before_violation(rows: DataFrame, lookup: DataFrame, months) -> DataFrame:
+    flags = (
+        _in_months(lookup, months)
+        .select("data_referencia", F.lit(False).alias("_bad"))
+        .unionByName(dimension_violations(lookup, months).select("data_referencia", F.lit(True).alias("_bad")))
+    )
+    return stop_at_first_bad(rows, flags)
+
+
 def first_seen(
     lookup: DataFrame,
     text: str,
@@ -71,7 +80,7 @@ def first_seen(
     """
     rows = _in_months(lookup, months)
     if stop_at_violation:
-        rows = months_before_first(rows, dimension_violations(lookup, months))
+        rows = _before_violation(rows, lookup, months)
     return (
         rows.where(F.col("codigo").isNotNull())
         .groupBy("codigo")
@@ -101,7 +110,7 @@ def description_drift(lookup: DataFrame, text: str, months: DataFrame | list[str
     exactly, case and spaces included.  Months the loads never reach (at or
     after a key violation) are not reported.
     """
-    rows = months_before_first(_in_months(lookup, months), dimension_violations(lookup, months))
+    rows = _before_violation(_in_months(lookup, months), lookup, months)
     stored = first_seen(lookup, text, months).select("codigo", F.col(text).alias("armazenada"), "desde")
     return (
         rows.join(bounded_broadcast(stored), "codigo")

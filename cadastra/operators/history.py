@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.common import months_before_first
+from cadastra.operators.common import stop_at_first_bad
 from cadastra.operators.dimensions import dimension_violations, first_seen
 from cadastra.operators.leads import (
     MONTH,
@@ -34,15 +34,15 @@ from cadastra.operators.leads import (
     stage_establishments,
 )
 from cadastra.schemas import HISTORY_COLUMNS
-from cadastra.sources.registry import first_publication
+from cadastra.sources.registry import first_publication, months_list, publication_list
 
 
 def month_violations(
-    establishments: DataFrame, cnaes: DataFrame, municipios: DataFrame, months: DataFrame | None = None
+    establishments: DataFrame, cnaes: DataFrame, municipios: DataFrame, months: list[str] | None = None
 ) -> DataFrame:
     """Months (``data_referencia``) whose load would break a lead or lookup key."""
     est = first_publication(establishments)
-    months = months if months is not None else est.select(MONTH).distinct()
+    months = months if months is not None else months_list(est)
     rows = active_rows(stage_establishments(est)).select(MONTH, "cnpj_basico", "cnpj_ordem", "cnpj_dv")
     keys = rows.withColumn("cnpj", F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv"))
     triple = F.struct("cnpj_basico", "cnpj_ordem", "cnpj_dv")
@@ -72,21 +72,22 @@ def lead_history(
     (cnpj, month), for every staged month before the first one that fails its
     key checks.
     """
-    est = first_publication(establishments)
+    pubs = publication_list(establishments)
+    est = first_publication(establishments, publications=pubs)
     emp = first_publication(companies)
-    months = est.select(MONTH).distinct()
+    months = sorted({m for m, _ in pubs})
     dim_cnae = first_seen(cnaes, "descricao", months, stop_at_violation=False)
     dim_municipio = first_seen(municipios, "nome", months, stop_at_violation=False)
     rows = active_rows(stage_establishments(est))
     rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
     grouped = consolidate(rows)
-    bad = (
-        lead_key_violations(grouped)
-        .select(MONTH)
-        .unionByName(dimension_violations(cnaes, months).select(MONTH))
-        .unionByName(dimension_violations(municipios, months).select(MONTH))
+    broken = F.col("cnpj").isNull() | (F.col("_chaves") > 1)
+    flags = (
+        grouped.select(MONTH, broken.alias("_bad"))
+        .unionByName(dimension_violations(cnaes, months).select(MONTH, F.lit(True).alias("_bad")))
+        .unionByName(dimension_violations(municipios, months).select(MONTH, F.lit(True).alias("_bad")))
     )
-    grouped = months_before_first(grouped, bad)
+    grouped = stop_at_first_bad(grouped, flags)
     summary = _company_summary(stage_companies(emp, legacy_swap), True)
     return grouped.join(summary, [MONTH, "cnpj_basico"], "left").select(*HISTORY_COLUMNS)
 

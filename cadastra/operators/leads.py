@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions.columns import active, cnpj, phone
-from cadastra.operators.common import bounded_broadcast, months_before_first
+from cadastra.operators.common import bounded_broadcast, stop_at_first_bad
 from cadastra.schemas import HISTORY_COLUMNS, LEAD_COLUMNS, STAGED_COMPANY_COLUMNS, STAGED_ESTABLISHMENT_COLUMNS
 
 MONTH = "data_referencia"
@@ -162,7 +162,8 @@ def build_leads(
     rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
     grouped = consolidate(rows)
     if check_keys == "stop" and with_month:
-        grouped = months_before_first(grouped, lead_key_violations(grouped))
+        broken = F.col("cnpj").isNull() | (F.col("_chaves") > 1)
+        grouped = stop_at_first_bad(grouped, grouped.select(MONTH, broken.alias("_bad")))
     elif check_keys == "raise" or check_keys == "stop":
         grouped = grouped.withColumn(
             "cnpj",

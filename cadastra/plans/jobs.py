@@ -211,10 +211,7 @@ def company_branch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def month_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per loaded month: delivered and active rows, leads and the gaps joins leave."""
     (est,) = _tables(spark, sf_dir, "estabelecimentos")
-    h = history(spark, sf_dir)
-    loaded = h.select(MONTH).distinct()
-    rows = first_publication(est).join(F.broadcast(loaded), MONTH, "left_semi")
-    return reports.month_load_report(rows, h)
+    return reports.month_load_report(first_publication(est), history(spark, sf_dir))
 
 
 def approx_top_municipios(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,16 +34,48 @@ def publications(df: DataFrame) -> DataFrame:
     return pubs.withColumn("publicacao", F.row_number().over(w))
 
 
-def first_publication(df: DataFrame, month: str | None = None) -> DataFrame:
-    """Rows of each month's earliest publication (or of ``month`` only).
+def publication_list(df: DataFrame, month: str | None = None) -> list[tuple[str, object]]:
+    """Distinct (month, publication instant) pairs, sorted; one narrow scan.
 
-    The earliest instant per month is a tiny aggregate (one row per month),
-    broadcast into a semi join; the big side is never shuffled.
+    The list has one entry per delivery, so it is safe on the driver and
+    turns later month and publication choices into literal filters that
+    reach the Parquet scan instead of subplans that scan the table again.
     """
     if month is not None:
         df = df.where(F.col("data_referencia") == F.lit(month))
-    firsts = df.groupBy("data_referencia").agg(F.min("publicado_em").alias("publicado_em"))
-    return df.join(F.broadcast(firsts), ["data_referencia", "publicado_em"], "left_semi")
+    rows = df.select("data_referencia", "publicado_em").distinct().collect()
+    return sorted((r[0], r[1]) for r in rows if r[0] is not None and r[1] is not None)
+
+
+def _publication_filter(pairs: list[tuple[str, object]]):
+    if not pairs:
+        return F.lit(False)
+    cond = None
+    for month, instant in pairs:
+        one = (F.col("data_referencia") == F.lit(month)) & (F.col("publicado_em") == F.lit(instant))
+        cond = one if cond is None else cond | one
+    return cond
+
+
+def first_publication(df: DataFrame, month: str | None = None, publications: list | None = None) -> DataFrame:
+    """Rows of each month's earliest publication (or of ``month`` only).
+
+    The earliest instant per month comes from the short delivery list (pass
+    ``publications`` to reuse one already read) and is applied as a literal
+    filter, pushed down to the scan.
+    """
+    firsts: dict[str, object] = {}
+    pairs = publications if publications is not None else publication_list(df, month)
+    for m, instant in pairs:
+        if month is not None and m != month:
+            continue
+        firsts.setdefault(m, instant)
+    return df.where(_publication_filter(sorted(firsts.items())))
+
+
+def months_list(df: DataFrame) -> list[str]:
+    """Distinct delivery months of a table, sorted (a short list)."""
+    return sorted(r[0] for r in df.select("data_referencia").distinct().collect() if r[0] is not None)
 
 
 def later_publications(df: DataFrame, month: str) -> DataFrame:
