@@ -166,3 +166,15 @@ def member_paths(outcomes: DataFrame, target: str) -> DataFrame:
     return outcomes.where(F.col("status") == "ok").select(
         "arquivo", "data_referencia", "membro", F.concat_ws("/", "data_referencia", "membro").alias("_relativo")
     )
+
+
+def expansion_summary(outcomes: DataFrame) -> DataFrame:
+    """Per month: archives expanded, members written, members refused and archives that failed."""
+    archive_failed = F.col("membro").isNull()
+    return outcomes.groupBy("data_referencia").agg(
+        F.countDistinct(F.when(~archive_failed, F.col("arquivo"))).alias("arquivos_expandidos"),
+        F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).cast("bigint").alias("membros_gravados"),
+        F.sum(F.when(F.col("status") == "refused", 1).otherwise(0)).cast("bigint").alias("membros_recusados"),
+        F.sum(F.when(F.col("status") == "error", 1).otherwise(0)).cast("bigint").alias("falhas"),
+        F.countDistinct(F.when(archive_failed, F.col("arquivo"))).alias("arquivos_com_falha"),
+    )

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadastra.schemas import EXPANSION_SCHEMA
 from cadastra.sources.archives import expand_archive_rows
@@ -41,7 +42,8 @@ def start_archive_stream(
 
 def read_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
     """All outcome rows written so far by the stream."""
-    return spark.read.schema(EXPANSION_SCHEMA.add("lote", "long")).parquet(outcomes).drop("lote")
+    schema = T.StructType(EXPANSION_SCHEMA.fields + [T.StructField("lote", T.LongType(), True)])
+    return spark.read.schema(schema).parquet(outcomes).drop("lote")
 
 
 def run_until_idle(query) -> None:
@@ -52,4 +54,4 @@ def run_until_idle(query) -> None:
         query.stop()
 
 
-__all__ = ["start_archive_stream", "read_outcomes", "run_until_idle", "F"]
+__all__ = ["start_archive_stream", "read_outcomes", "run_until_idle"]

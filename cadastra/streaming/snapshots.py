@@ -1,7 +1,7 @@
 """Keep the snapshot history current as deliveries arrive.
 
-The four registry tables are read as streams and unioned into one stream of
-(family, month, publication, payload) rows.  Each micro-batch first lands
+The four registry tables are read as streams and unioned by name into one
+wide stream (columns a family lacks are NULL) tagged with the family.  Each micro-batch first lands
 its rows in an inbox inside the warehouse (one folder per batch id,
 overwritten on replay), then applies every complete delivery not yet
 applied, in publication order, as a month load:
@@ -33,22 +33,11 @@ RUN = "stream"
 
 
 def delivery_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The four registry streams as one: ``familia, data_referencia, publicado_em, payload``."""
-    parts = []
+    """The four registry streams as one, by column name, with ``familia`` naming each row's table."""
+    out = None
     for family in FAMILIES:
-        s = read_stream(spark, folder, family, max_files_per_trigger)
-        pub = F.col("publicado_em") if "publicado_em" in s.columns else F.lit(None).cast("timestamp")
-        parts.append(
-            s.select(
-                F.lit(family).alias("familia"),
-                "data_referencia",
-                pub.alias("publicado_em"),
-                F.to_json(F.struct(*[c for c in s.columns])).alias("payload"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        s = read_stream(spark, folder, family, max_files_per_trigger).withColumn("familia", F.lit(family))
+        out = s if out is None else out.unionByName(s, allowMissingColumns=True)
     return out
 
 
@@ -58,7 +47,7 @@ def _inbox(wh: Warehouse) -> str:
 
 def _family_rows(wh: Warehouse, family: str, schema) -> DataFrame:
     rows = wh.spark.read.parquet(_inbox(wh)).where(F.col("familia") == family)
-    return rows.select(F.from_json("payload", schema).alias("r")).select("r.*")
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def apply_pending(wh: Warehouse, schemas: dict) -> list[tuple[str, str]]:
