@@ -23,6 +23,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    For small derived tables (lookups as loaded) that several joins and
+    checks read: they are computed once instead of once per use.
+    """
+    from cadastra.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when two values differ, NULL equal to NULL and different from any string."""
     return ~a.eqNullSafe(b)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.common import stop_at_first_bad
+from cadastra.operators.common import materialize, stop_at_first_bad
 from cadastra.operators.dimensions import dimension_violations, first_seen
 from cadastra.operators.leads import (
     MONTH,
@@ -76,8 +76,8 @@ def lead_history(
     est = first_publication(establishments, publications=pubs)
     emp = first_publication(companies)
     months = sorted({m for m, _ in pubs})
-    dim_cnae = first_seen(cnaes, "descricao", months, stop_at_violation=False)
-    dim_municipio = first_seen(municipios, "nome", months, stop_at_violation=False)
+    dim_cnae = materialize(first_seen(cnaes, "descricao", months, stop_at_violation=False))
+    dim_municipio = materialize(first_seen(municipios, "nome", months, stop_at_violation=False))
     rows = active_rows(stage_establishments(est))
     rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
     grouped = consolidate(rows)
@@ -106,6 +106,6 @@ def month_leads(
 
     est = first_publication(establishments, month).drop(MONTH)
     emp = first_publication(companies, month).drop(MONTH)
-    dim_cnae = as_of(first_seen(cnaes, "descricao"), month, "descricao")
-    dim_municipio = as_of(first_seen(municipios, "nome"), month, "nome")
+    dim_cnae = materialize(as_of(first_seen(cnaes, "descricao"), month, "descricao"))
+    dim_municipio = materialize(as_of(first_seen(municipios, "nome"), month, "nome"))
     return build_leads(est, emp, dim_cnae, dim_municipio, legacy_swap=legacy_swap)

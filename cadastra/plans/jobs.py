@@ -23,6 +23,7 @@ from cadastra.operators.dimensions import (
     first_seen,
     new_codes,
 )
+from cadastra.operators.common import materialize
 from cadastra.operators.history import lead_history, month_leads
 from cadastra.operators.leads import (
     MONTH,
@@ -100,14 +101,14 @@ def enrich_cnae(spark: SparkSession, sf_dir: str, month: str = LOOKUP_CHECK_MONT
     """Active rows of a month with the stored description of their main activity code."""
     (cn,) = _tables(spark, sf_dir, "cnaes")
     rows = _month_active(spark, sf_dir, month).select(*ESTABLISHMENT_KEY, "cnae_fiscal_principal")
-    return _enrich_cnae(rows, as_of(first_seen(cn, "descricao"), month, "descricao"))
+    return _enrich_cnae(rows, materialize(as_of(first_seen(cn, "descricao"), month, "descricao")))
 
 
 def enrich_municipio(spark: SparkSession, sf_dir: str, month: str = LOOKUP_CHECK_MONTH) -> DataFrame:
     """Active rows of a month with the stored name of their municipality code."""
     (mu,) = _tables(spark, sf_dir, "municipios")
     rows = _month_active(spark, sf_dir, month).select(*ESTABLISHMENT_KEY, "municipio", "uf")
-    return _enrich_municipio(rows, as_of(first_seen(mu, "nome"), month, "nome"))
+    return _enrich_municipio(rows, materialize(as_of(first_seen(mu, "nome"), month, "nome")))
 
 
 # --------------------------------------------------------------------- lookups
@@ -178,7 +179,9 @@ def key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unmatched_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Activity and municipality codes of active rows unknown to the lookups of their month."""
     est, cn, mu = _tables(spark, sf_dir, "estabelecimentos", "cnaes", "municipios")
-    return reports.unmatched_codes(first_publication(est), first_seen(cn, "descricao"), first_seen(mu, "nome"))
+    return reports.unmatched_codes(
+        first_publication(est), materialize(first_seen(cn, "descricao")), materialize(first_seen(mu, "nome"))
+    )
 
 
 # ----------------------------------------------------------- delivery reports
