@@ -317,6 +317,11 @@ def leads_page(spark: SparkSession, sf_dir: str, limit: int = 100, offset: int =
     return search.list_leads(history(spark, sf_dir), limit, offset)
 
 
+def leads_page_capped(spark: SparkSession, sf_dir: str, limit: int = 5000, offset: int = 0) -> DataFrame:
+    """A page request above the maximum size: served capped at 1000 rows, never refused."""
+    return search.list_leads(history(spark, sf_dir), limit, offset)
+
+
 # -------------------------------------------------------------------- manifests
 
 
@@ -384,6 +389,13 @@ def expand_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _expanded(spark, sf_dir, "expand")[1]
 
 
+def archive_expansion_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month: archives expanded, members written or refused, and archives that failed."""
+    from cadastra.sources.archives import expansion_summary
+
+    return expansion_summary(_expanded(spark, sf_dir, "expand")[1])
+
+
 def bad_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed archives that could not be expanded, with the kind of failure."""
     return _bad_archives(_expanded(spark, sf_dir, "expand")[1])
@@ -575,6 +587,8 @@ def ingest_month(spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, bu
     rows = {}
     for family in ("estabelecimentos", "empresas", "cnaes", "municipios"):
         rows[family] = ingest.read_members(spark, outcomes, target, family)
+    import logging
+
     counts = {}
     kept = {}
     for family, df in rows.items():
@@ -583,6 +597,7 @@ def ingest_month(spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, bu
         observed = df.observe(seen, F.count(F.lit(1)).alias("registros"), F.count("_bad").alias("rejeitados"))
         observed.write.mode("overwrite").parquet(path)
         counts[family] = seen.get
+        logging.getLogger(__name__).info("month %s, %s: %s", month, family, counts[family])
         kept[family] = spark.read.parquet(path).where(F.col("_bad").isNull())
     est = kept["estabelecimentos"]
     emp = kept["empresas"]

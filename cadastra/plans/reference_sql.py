@@ -303,6 +303,7 @@ WHERE cnae = (SELECT cnae FROM top_cnae) AND municipio_nome = (SELECT municipio_
 ORDER BY cnpj LIMIT 100"""
 
 LEADS_PAGE = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history ORDER BY cnpj, data_referencia LIMIT 100"
+LEADS_PAGE_CAPPED = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history ORDER BY cnpj, data_referencia LIMIT 1000"
 
 # Listing replies, split into response elements with regular expressions
 # (any namespace prefix), dates read as HTTP dates.
@@ -408,6 +409,7 @@ def reference_queries() -> dict[str, str]:
         "leads_by_cnae": LEADS_BY_CNAE,
         "leads_by_cnae_municipio_uf": LEADS_BY_CNAE_MUNICIPIO_UF,
         "leads_page": LEADS_PAGE,
+        "leads_page_capped": LEADS_PAGE_CAPPED,
         "listing_entries": LISTING_ENTRIES,
         "month_folders": MONTH_FOLDERS,
         "updated_months": UPDATED_MONTHS,

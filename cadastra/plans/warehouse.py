@@ -107,6 +107,8 @@ class Warehouse:
     def replace(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as a new version beside the live one, then switch the pointer."""
         schema: T.StructType = REPLACED[table]
+        if table == "leads_current":
+            df = df.repartitionByRange("cnpj").sortWithinPartitions("cnpj")
         version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.path(table)}/{version}")
         previous = self._made_here.get(table)
@@ -116,12 +118,19 @@ class Warehouse:
             self._fs.delete_dir(self._fs_path(table, previous))
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows (callers pass only rows whose keys are absent)."""
+        """Append rows (callers pass only rows whose keys are absent).
+
+        History rows are range-partitioned and sorted by (month, cnpj), so
+        each file covers a narrow cnpj range and a point lookup reads few
+        row groups (Parquet min/max statistics) inside its month folder.
+        """
         schema: T.StructType = APPENDED[table]
-        writer = df.select(*schema.fieldNames()).write.mode("append")
+        rows = df.select(*schema.fieldNames())
         if table == "leads":
-            writer = writer.partitionBy("data_referencia")
-        writer.parquet(self.path(table))
+            rows = rows.repartitionByRange("data_referencia", "cnpj").sortWithinPartitions("data_referencia", "cnpj")
+            rows.write.mode("append").partitionBy("data_referencia").parquet(self.path(table))
+        else:
+            rows.write.mode("append").parquet(self.path(table))
 
     # -------------------------------------------------------------- progress
     def finished_months(self, run: str = "backfill") -> set[str]:
