@@ -29,7 +29,7 @@ from cadastra.operators.leads import (
     consolidate,
     enrich_cnae,
     enrich_municipio,
-    lead_key_violations,
+    lead_key_flags,
     stage_companies,
     stage_establishments,
 )
@@ -43,15 +43,7 @@ def month_violations(
     """Months (``data_referencia``) whose load would break a lead or lookup key."""
     est = first_publication(establishments)
     months = months if months is not None else months_list(est)
-    rows = active_rows(stage_establishments(est)).select(MONTH, "cnpj_basico", "cnpj_ordem", "cnpj_dv")
-    keys = rows.withColumn("cnpj", F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv"))
-    triple = F.struct("cnpj_basico", "cnpj_ordem", "cnpj_dv")
-    lead_bad = (
-        keys.groupBy(MONTH, "cnpj")
-        .agg((F.min(triple) != F.max(triple)).alias("dup"))
-        .where(F.col("cnpj").isNull() | F.col("dup"))
-        .select(MONTH)
-    )
+    lead_bad = lead_key_flags(active_rows(est)).where("_bad").select(MONTH)
     return (
         lead_bad.unionByName(dimension_violations(cnaes, months).select(MONTH))
         .unionByName(dimension_violations(municipios, months).select(MONTH))
@@ -81,9 +73,8 @@ def lead_history(
     rows = active_rows(stage_establishments(est))
     rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
     grouped = consolidate(rows)
-    broken = F.col("cnpj").isNull() | (F.col("_chaves") > 1)
     flags = (
-        grouped.select(MONTH, broken.alias("_bad"))
+        lead_key_flags(active_rows(est)).select(MONTH, "_bad")
         .unionByName(dimension_violations(cnaes, months).select(MONTH, F.lit(True).alias("_bad")))
         .unionByName(dimension_violations(municipios, months).select(MONTH, F.lit(True).alias("_bad")))
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions.columns import active, cnpj, phone
-from cadastra.operators.common import bounded_broadcast, stop_at_first_bad
+from cadastra.operators.common import bounded_broadcast
 from cadastra.schemas import HISTORY_COLUMNS, LEAD_COLUMNS, STAGED_COMPANY_COLUMNS, STAGED_ESTABLISHMENT_COLUMNS
 
 MONTH = "data_referencia"
@@ -104,21 +104,16 @@ def _company_summary(companies: DataFrame, with_month: bool) -> DataFrame:
 
 
 def consolidate(rows: DataFrame) -> DataFrame:
-    """Collapse enriched active rows to one row per (month, cnpj).
+    """Collapse enriched active rows to one row per (month, establishment id).
 
-    Besides the lead columns it keeps ``cnpj_basico`` for the company join and
-    ``_chaves``, the number of distinct id triples behind the cnpj (1 or 2+,
-    computed from the smallest and largest triple), for the key check.
+    NULL id parts group together, as in SQL grouping; ``cnpj`` is the three
+    parts concatenated as stored (NULL when any part is).  ``cnpj_basico`` is
+    kept for the company join.
     """
-    with_month = MONTH in rows.columns
-    keys = ([MONTH] if with_month else []) + ["cnpj"]
-    triple = F.struct("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+    keys = ([MONTH] if MONTH in rows.columns else []) + ["cnpj_basico", "cnpj_ordem", "cnpj_dv"]
     return (
-        rows.withColumn("cnpj", cnpj())
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(
-            F.min(triple).alias("_min"),
-            F.max(triple).alias("_max"),
             F.max("nome_fantasia").alias("nome_fantasia"),
             F.max("municipio_nome").alias("municipio_nome"),
             F.max("uf").alias("uf"),
@@ -127,15 +122,24 @@ def consolidate(rows: DataFrame) -> DataFrame:
             F.max("correio_eletronico").alias("email"),
             F.max(phone()).alias("telefone"),
         )
-        .withColumn("_chaves", F.when(F.col("_min") == F.col("_max"), 1).otherwise(2))
-        .withColumn("cnpj_basico", F.col("_min.cnpj_basico"))
-        .drop("_min", "_max")
+        .withColumn("cnpj", cnpj())
     )
 
 
-def lead_key_violations(consolidated: DataFrame) -> DataFrame:
-    """Consolidated groups that break the lead key: a NULL cnpj or one made by two triples."""
-    return consolidated.where(F.col("cnpj").isNull() | (F.col("_chaves") > 1))
+def lead_key_flags(rows: DataFrame) -> DataFrame:
+    """Per (month, cnpj) of active rows: ``_bad`` when the cnpj is NULL or made by two or more id triples.
+
+    A narrow aggregation over the key columns only; two triples are detected
+    by comparing the smallest and largest triple, without a distinct count.
+    """
+    keys = ([MONTH] if MONTH in rows.columns else [])
+    triple = F.struct("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+    return (
+        rows.select(*keys, "cnpj_basico", "cnpj_ordem", "cnpj_dv")
+        .groupBy(*keys, cnpj().alias("cnpj"))
+        .agg(F.count(F.lit(1)).alias("linhas"), (F.min(triple) != F.max(triple)).alias("_dup"))
+        .withColumn("_bad", F.col("cnpj").isNull() | F.col("_dup"))
+    )
 
 
 def build_leads(
@@ -144,34 +148,19 @@ def build_leads(
     dim_cnae: DataFrame,
     dim_municipio: DataFrame,
     legacy_swap: bool = False,
-    check_keys: str = "none",
 ) -> DataFrame:
     """Leads from establishment and company rows and the two lookups.
 
     Works on one month (staging tables without a month column) or on many at
     once (inputs carrying ``data_referencia``; lookups may then carry
     ``desde`` and are applied as of each month).  The output has the lead
-    columns, plus ``data_referencia`` when the input had it.
-
-    ``check_keys``: ``"none"`` keeps every group; ``"stop"`` drops the first
-    month whose keys are broken and every later one, as a loader that stops
-    there would; ``"raise"`` makes the job fail on a broken key.
+    columns, plus ``data_referencia`` when the input had it.  Keys are not
+    checked here: loaders validate them before writing (``lead_key_flags``).
     """
     with_month = MONTH in establishments.columns
     rows = active_rows(stage_establishments(establishments))
     rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
     grouped = consolidate(rows)
-    if check_keys == "stop" and with_month:
-        broken = F.col("cnpj").isNull() | (F.col("_chaves") > 1)
-        grouped = stop_at_first_bad(grouped, grouped.select(MONTH, broken.alias("_bad")))
-    elif check_keys == "raise" or check_keys == "stop":
-        grouped = grouped.withColumn(
-            "cnpj",
-            F.when(
-                F.col("cnpj").isNull() | (F.col("_chaves") > 1),
-                F.raise_error(F.concat(F.lit("lead key violation: "), F.coalesce(F.col("cnpj"), F.lit("NULL")))),
-            ).otherwise(F.col("cnpj")),
-        )
     emp = _company_summary(stage_companies(companies, legacy_swap), with_month and MONTH in companies.columns)
     join_keys = ([MONTH] if with_month else []) + ["cnpj_basico"]
     out = HISTORY_COLUMNS if with_month else LEAD_COLUMNS

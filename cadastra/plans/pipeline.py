@@ -66,22 +66,30 @@ def month_key_violations(wh: Warehouse, establishments: DataFrame, cnaes: DataFr
     out = leads
     for (table, _), rows_of_month in zip(LOOKUPS, (cnaes, municipios)):
         stored = wh.read(table).select("codigo")
-        empty = stored.limit(1).count() == 0
+        empty = stored.select(F.count(F.lit(1))).scalar() == 0
         counts = rows_of_month.groupBy(F.col("codigo").alias("chave")).agg(F.count(F.lit(1)).alias("linhas"))
         new = counts.join(stored, counts["chave"] == stored["codigo"], "left_anti")
-        bad = new.where((F.col("chave").isNotNull() & (F.col("linhas") > 1)) | (F.col("chave").isNull() & F.lit(empty)))
+        bad = new.where((F.col("chave").isNotNull() & (F.col("linhas") > 1)) | (F.col("chave").isNull() & empty))
         out = out.unionByName(bad.select(F.lit(table).alias("tabela"), "chave", "linhas"))
     return out
 
 
 def stage(wh: Warehouse, establishments: DataFrame, companies: DataFrame, allow_empty_companies: bool = False) -> None:
-    """Replace both staging tables; a family without rows fails before any write."""
-    if establishments.limit(1).count() == 0:
-        raise EmptyFamilyError("no establishment rows to stage")
-    if not allow_empty_companies and companies.limit(1).count() == 0:
-        raise EmptyFamilyError("no company rows to stage")
-    wh.replace("estabelecimentos_raw", stage_establishments(establishments))
-    wh.replace("empresas_raw", stage_companies(companies))
+    """Replace both staging tables together.
+
+    Both new versions are written beside the live tables with their rows
+    counted on the way; a family without rows discards them and fails, so
+    the live staging tables never change.
+    """
+    est_version, est_rows = wh.write_version("estabelecimentos_raw", stage_establishments(establishments))
+    emp_version, emp_rows = wh.write_version("empresas_raw", stage_companies(companies))
+    if est_rows == 0 or (emp_rows == 0 and not allow_empty_companies):
+        wh.discard_version("estabelecimentos_raw", est_version)
+        wh.discard_version("empresas_raw", emp_version)
+        family = "establishment" if est_rows == 0 else "company"
+        raise EmptyFamilyError(f"no {family} rows to stage")
+    wh.switch("estabelecimentos_raw", est_version)
+    wh.switch("empresas_raw", emp_version)
 
 
 def load_lookups(wh: Warehouse, cnaes: DataFrame, municipios: DataFrame) -> None:

@@ -104,19 +104,40 @@ class Warehouse:
         return self.spark.read.schema(APPENDED[table]).parquet(self.path(table))
 
     # ----------------------------------------------------------------- write
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Write ``df`` as a new version beside the live one, then switch the pointer."""
+    def write_version(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible version; return it with its row count.
+
+        The count is observed during the write, so no extra pass is needed.
+        """
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
         schema: T.StructType = REPLACED[table]
         if table == "leads_current":
-            df = df.repartitionByRange("cnpj").sortWithinPartitions("cnpj")
+            df = df.sortWithinPartitions("cnpj")
         version = f"v-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.path(table)}/{version}")
+        seen = Observation(f"{table}-{version}")
+        rows = df.select(*schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("errorifexists").parquet(f"{self.path(table)}/{version}")
+        return version, int(seen.get.get("n", 0))
+
+    def discard_version(self, table: str, version: str) -> None:
+        """Remove a version this process wrote and never made visible."""
+        self._fs.delete_dir(self._fs_path(table, version))
+
+    def switch(self, table: str, version: str) -> None:
+        """Make ``version`` the live table (one small atomic pointer write)."""
         previous = self._made_here.get(table)
         self._write_text_atomically(version, table, POINTER)
         self._made_here[table] = version
         if previous:
             self._fs.delete_dir(self._fs_path(table, previous))
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Write ``df`` as a new version beside the live one, then switch the pointer."""
+        version, _ = self.write_version(table, df)
+        self.switch(table, version)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows (callers pass only rows whose keys are absent).
 
