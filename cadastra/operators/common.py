@@ -40,16 +40,6 @@ def null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def months_before_first(df: DataFrame, bad_months: DataFrame, column: str = "data_referencia") -> DataFrame:
-    """Keep rows of months strictly before the earliest month in ``bad_months``.
-
-    A loader stops at its first failing month, so later months never load.
-    The earliest bad month is a scalar subquery, evaluated once.
-    """
-    first_bad = bad_months.select(F.min(column)).scalar()
-    return df.where(F.col(column) < F.coalesce(first_bad, F.lit(NO_MONTH)))
-
-
 def stop_at_first_bad(df: DataFrame, flags: DataFrame, column: str = "data_referencia") -> DataFrame:
     """Keep rows of months before the first month flagged bad.
 

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from cadastra.operators.common import NO_MONTH, bounded_broadcast, stop_at_first_bad
 
-# Text column of each lookup, by table name.
-LOOKUP_TEXT = {"dim_cnae": "descricao", "dim_municipio": "nome"}
-
-
 def _in_months(lookup: DataFrame, months: DataFrame | list[str] | None) -> DataFrame:
     if months is None:
         return lookup

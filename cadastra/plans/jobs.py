@@ -376,29 +376,35 @@ def refresh_plan(spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, d
 # --------------------------------------------------------------------- archives
 
 
-def _expanded(spark: SparkSession, sf_dir: str, label: str, months: list[str] | None = None) -> tuple[str, DataFrame]:
+def expand_landed(
+    spark: SparkSession, sf_dir: str, label: str, months: list[str] | None = None, target: str | None = None
+) -> tuple[str, DataFrame]:
+    """Expand the landed archives (of ``months``) under ``target`` (default: a new run folder).
+
+    Returns the target folder and the outcome rows.
+    """
     (archives,) = _tables(spark, sf_dir, "pacotes")
     if months is not None:
         archives = archives.where(F.col(MONTH).isin(months))
-    target = new_run_dir(spark, label)
+    target = target or new_run_dir(spark, label)
     return target, ingest.expand(spark, archives, target)
 
 
 def expand_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expand every landed archive into its month folder; one outcome row per member."""
-    return _expanded(spark, sf_dir, "expand")[1]
+    return expand_landed(spark, sf_dir, "expand")[1]
 
 
 def archive_expansion_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per month: archives expanded, members written or refused, and archives that failed."""
     from cadastra.sources.archives import expansion_summary
 
-    return expansion_summary(_expanded(spark, sf_dir, "expand")[1])
+    return expansion_summary(expand_landed(spark, sf_dir, "expand")[1])
 
 
 def bad_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed archives that could not be expanded, with the kind of failure."""
-    return _bad_archives(_expanded(spark, sf_dir, "expand")[1])
+    return _bad_archives(expand_landed(spark, sf_dir, "expand")[1])
 
 
 def extract_updated_months(spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
@@ -407,17 +413,17 @@ def extract_updated_months(spark: SparkSession, sf_dir: str, as_of: str = REFRES
     months = [r["mes"] for r in manifest.updated_months(ls, as_of, days).select("mes").collect()]
     if not months:
         return spark.createDataFrame([], EXPANSION_SCHEMA)
-    return _expanded(spark, sf_dir, "extract", months)[1]
+    return expand_landed(spark, sf_dir, "extract", months)[1]
 
 
 def encoding_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per archived text file: lines, and lines that are not valid UTF-8."""
-    target, outcomes = _expanded(spark, sf_dir, "encoding")
+    target, outcomes = expand_landed(spark, sf_dir, "encoding")
     return ingest.line_validity(spark, outcomes, target)
 
 
 def _scan(spark: SparkSession, sf_dir: str, family: str) -> DataFrame:
-    target, outcomes = _expanded(spark, sf_dir, f"scan-{family}")
+    target, outcomes = expand_landed(spark, sf_dir, f"scan-{family}")
     parsed = ingest.read_members(spark, outcomes, target, family)
     return ingest.parse_once(parsed, os.path.join(target, "_lidos", family))
 
@@ -444,7 +450,7 @@ def scan_municipios(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def malformed_row_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivered file of the four families: records kept, rejected, and rejected lines."""
-    target, outcomes = _expanded(spark, sf_dir, "malformed")
+    target, outcomes = expand_landed(spark, sf_dir, "malformed")
     frames = []
     for family in ("estabelecimentos", "empresas", "cnaes", "municipios"):
         try:
@@ -577,13 +583,15 @@ def delivery_ingest(spark: SparkSession, sf_dir: str, month: str = ARCHIVED_MONT
     return wh.read("estabelecimentos_raw")
 
 
-def ingest_month(spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, build: bool = False) -> dict:
+def ingest_month(
+    spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, build: bool = False, target: str | None = None
+) -> dict:
     """Expand, read and stage one archived month into ``wh`` (and load it fully with ``build``).
 
     Returns the reject counts per family.  A family without members fails
     before any table is touched.
     """
-    target, outcomes = _expanded(spark, sf_dir, f"ingest-{month}", [month])
+    target, outcomes = expand_landed(spark, sf_dir, f"ingest-{month}", [month], target)
     rows = {}
     for family in ("estabelecimentos", "empresas", "cnaes", "municipios"):
         rows[family] = ingest.read_members(spark, outcomes, target, family)

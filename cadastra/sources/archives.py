@@ -25,6 +25,9 @@ from cadastra.schemas import EXPANSION_SCHEMA
 
 COPY_CHUNK = 1 << 20
 
+# Bytes in the smallest possible ZIP archive (an empty end-of-directory record).
+MIN_ZIP_BYTES = 22
+
 
 def _ship_with_tasks() -> None:
     """Send this module's code with the tasks, so executors need no installed copy."""
@@ -145,6 +148,9 @@ def expand_archive_files(
             for p, arquivo, mes in zip(batch["_path"], batch["_nome"], batch["_mes"]):
                 filesystem, root = _filesystem(p)
                 try:
+                    if filesystem.get_file_info(root).size < MIN_ZIP_BYTES:
+                        out.append((arquivo, mes, None, None, "bad_zip"))
+                        continue
                     with filesystem.open_input_file(root) as handle:
                         out.extend(expand_one(arquivo, mes, handle, target))
                 except Exception:

@@ -21,19 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def publications(df: DataFrame) -> DataFrame:
-    """One row per delivery: (data_referencia, publicado_em), with its rank in the month.
-
-    The result has one row per publication, so it is bounded by the number of
-    deliveries, never by the number of records.
-    """
-    from pyspark.sql import Window
-
-    pubs = df.groupBy("data_referencia", "publicado_em").agg(F.count(F.lit(1)).alias("linhas"))
-    w = Window.partitionBy("data_referencia").orderBy("publicado_em")
-    return pubs.withColumn("publicacao", F.row_number().over(w))
-
-
 def publication_list(df: DataFrame, month: str | None = None) -> list[tuple[str, object]]:
     """Distinct (month, publication instant) pairs, sorted; one narrow scan.
 
@@ -87,8 +74,3 @@ def later_publications(df: DataFrame, month: str) -> DataFrame:
         .where(F.col("publicado_em") > F.col("primeira"))
         .select(*rows.columns)
     )
-
-
-def months_of(df: DataFrame) -> DataFrame:
-    """Distinct delivery months of a table, as a one-column DataFrame."""
-    return df.select("data_referencia").distinct()

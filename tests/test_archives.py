@@ -59,3 +59,20 @@ def test_expanding_again_overwrites_and_repeats_rows(spark, scratch):
 def test_unsafe_member_names():
     assert is_unsafe_member("../x") and is_unsafe_member("a/../../x") and is_unsafe_member("/etc/x")
     assert is_unsafe_member("C:\\x") and not is_unsafe_member("a/b.txt") and not is_unsafe_member("a..b")
+
+
+def test_file_based_expansion_matches_inline(spark, scratch):
+    from cadastra.sources.archives import expand_archive_files, expand_archive_rows
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    rows = []
+    for r in _archives(spark).collect():
+        path = os.path.join(landing, r.nome)
+        with open(path, "wb") as f:
+            f.write(bytes(r.conteudo))
+        rows.append((path, r.nome, r.data_referencia))
+    files = spark.createDataFrame(rows, "path string, nome string, data_referencia string")
+    by_path = sorted(map(tuple, expand_archive_files(files, os.path.join(scratch, "a"), partitions=2).collect()))
+    inline = sorted(map(tuple, expand_archive_rows(_archives(spark), os.path.join(scratch, "b"), partitions=2).collect()))
+    assert by_path == inline
