@@ -267,8 +267,10 @@ def lead_sample_by_uf(spark: SparkSession, sf_dir: str, fraction: float = SAMPLE
 def lead_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = None, month: str = LATEST_MONTH) -> DataFrame:
     """The lead of one cnpj in one month (default: the month's smallest cnpj)."""
     h = history(spark, sf_dir)
-    key = cnpj if cnpj is not None else h.where(F.col(MONTH) == month).select(F.min("cnpj")).scalar()
-    return search.get_lead(h, key, month)
+    if cnpj is None:
+        h = materialize(h.where(F.col(MONTH) == month))
+        cnpj = h.select(F.min("cnpj")).scalar()
+    return search.get_lead(h, cnpj, month)
 
 
 def lead_history_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = None) -> DataFrame:
@@ -286,8 +288,10 @@ def leads_by_uf(spark: SparkSession, sf_dir: str, uf: str = "SP", month: str = L
 def leads_by_cnae(spark: SparkSession, sf_dir: str, cnae: str | None = None, month: str = LATEST_MONTH, limit: int = 100, offset: int = 0) -> DataFrame:
     """A page of a month's leads with one activity (default: the month's most common)."""
     h = history(spark, sf_dir)
-    code = cnae if cnae is not None else search.most_frequent(h.where(F.col(MONTH) == month), "cnae")
-    return search.by_cnae(h, code, month, limit, offset)
+    if cnae is None:
+        h = materialize(h.where(F.col(MONTH) == month))
+        cnae = search.most_frequent(h, "cnae")
+    return search.by_cnae(h, cnae, month, limit, offset)
 
 
 def leads_by_cnae_municipio_uf(
@@ -306,10 +310,11 @@ def leads_by_cnae_municipio_uf(
     and the most common town name among those same leads.
     """
     h = history(spark, sf_dir)
-    in_state = h.where((F.col(MONTH) == month) & (F.col("uf") == uf))
-    code = cnae if cnae is not None else search.most_frequent(in_state, "cnae")
-    town = municipio if municipio is not None else search.most_frequent(in_state, "municipio_nome")
-    return search.by_cnae_municipio_uf(h, code, town, uf, month, limit, offset)
+    if cnae is None or municipio is None:
+        h = materialize(h.where((F.col(MONTH) == month) & (F.col("uf") == uf)))
+        cnae = cnae if cnae is not None else search.most_frequent(h, "cnae")
+        municipio = municipio if municipio is not None else search.most_frequent(h, "municipio_nome")
+    return search.by_cnae_municipio_uf(h, cnae, municipio, uf, month, limit, offset)
 
 
 def leads_page(spark: SparkSession, sf_dir: str, limit: int = 100, offset: int = 0) -> DataFrame:
