@@ -3,8 +3,9 @@
 The four registry tables are read as streams and unioned by name into one
 wide stream (columns a family lacks are NULL) tagged with the family.  Each micro-batch first lands
 its rows in an inbox inside the warehouse (one folder per batch id,
-overwritten on replay), then applies every complete delivery not yet
-applied, in publication order, as a month load:
+partitioned by family and month, overwritten on replay) and notes the
+deliveries it carried in a small log; then every delivery not yet applied
+is loaded, in publication order, as a month load:
 
 * a delivery is one (month, publication) of establishment rows;
 * its companies are the month's company rows of the latest publication at
@@ -45,17 +46,39 @@ def _inbox(wh: Warehouse) -> str:
     return os.path.join(wh.root, "_entrada")
 
 
-def _family_rows(wh: Warehouse, family: str, schema) -> DataFrame:
-    rows = wh.spark.read.parquet(_inbox(wh)).where(F.col("familia") == family)
+def _log(wh: Warehouse) -> str:
+    return os.path.join(wh.root, "_entregas")
+
+
+def land(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Write a micro-batch to the inbox and record which deliveries it carried.
+
+    The inbox is partitioned by family and month, so a delivery's rows are
+    read back by partition pruning; the delivery log holds one row per
+    (family, month, publication) and stays tiny.  Both writes are keyed by
+    the batch id and overwrite, so a replayed batch replaces its own output.
+    """
+    path = os.path.join(_inbox(wh), f"lote={batch_id}")
+    batch.write.mode("overwrite").partitionBy("familia", "data_referencia").parquet(path)
+    landed = wh.spark.read.parquet(path)
+    (
+        landed.select("familia", "data_referencia", "publicado_em")
+        .distinct()
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(os.path.join(_log(wh), f"lote={batch_id}"))
+    )
+
+
+def _family_rows(wh: Warehouse, family: str, schema, month: str) -> DataFrame:
+    rows = wh.spark.read.parquet(_inbox(wh)).where((F.col("familia") == family) & (F.col("data_referencia") == month))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def apply_pending(wh: Warehouse, schemas: dict) -> list[tuple[str, str]]:
     """Apply every landed delivery not yet applied, oldest publication first."""
-    est = _family_rows(wh, "estabelecimentos", schemas["estabelecimentos"])
-    deliveries = sorted(
-        (r["publicado_em"], r["data_referencia"]) for r in est.select("data_referencia", "publicado_em").distinct().collect()
-    )
+    log = wh.spark.read.parquet(_log(wh)).where(F.col("familia") == "estabelecimentos")
+    deliveries = sorted({(r["publicado_em"], r["data_referencia"]) for r in log.select("data_referencia", "publicado_em").collect()})
     done = wh.finished_months(RUN)
     applied = []
     for pub, month in deliveries:
@@ -63,14 +86,14 @@ def apply_pending(wh: Warehouse, schemas: dict) -> list[tuple[str, str]]:
         if key in done:
             continue
         month_seen = any(k.startswith(f"{month}@") for k in done)
-        rows = est.where((F.col("data_referencia") == month) & (F.col("publicado_em") == F.lit(pub)))
-        emp = _family_rows(wh, "empresas", schemas["empresas"]).where(
-            (F.col("data_referencia") == month) & (F.col("publicado_em") <= F.lit(pub))
+        rows = _family_rows(wh, "estabelecimentos", schemas["estabelecimentos"], month).where(
+            F.col("publicado_em") == F.lit(pub)
         )
+        emp = _family_rows(wh, "empresas", schemas["empresas"], month).where(F.col("publicado_em") <= F.lit(pub))
         latest = emp.select(F.max("publicado_em")).scalar()
         emp = emp.where(F.col("publicado_em") == latest)
-        cn = _family_rows(wh, "cnaes", schemas["cnaes"]).where(F.col("data_referencia") == month)
-        mu = _family_rows(wh, "municipios", schemas["municipios"]).where(F.col("data_referencia") == month)
+        cn = _family_rows(wh, "cnaes", schemas["cnaes"], month)
+        mu = _family_rows(wh, "municipios", schemas["municipios"], month)
         pipeline.month_load(
             wh, rows, emp, cn, mu, month, load_lookup_rows=not month_seen, allow_empty_companies=month_seen
         )
@@ -90,7 +113,7 @@ def start_snapshot_stream(
     schemas = {f: read_table(spark, folder, f).schema for f in FAMILIES}
 
     def land_and_apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(_inbox(wh), f"lote={batch_id}"))
+        land(wh, batch, batch_id)
         apply_pending(wh, schemas)
 
     return (
