@@ -49,3 +49,34 @@ def test_archive_stream_survives_restart(spark, scratch):
     batch = sorted(tuple(r) for r in ingest.expand(spark, a.unionByName(b), os.path.join(scratch, "batch")).collect())
     assert got == batch
     assert len(got) == len(set(got))
+
+
+def test_snapshot_stream_restart_applies_each_delivery_once(spark, small, scratch):
+    from pyspark.sql import functions as F
+
+    from cadastra.operators.history import lead_history
+    from cadastra.plans.warehouse import Warehouse
+    from cadastra.sources.registry import read_table
+    from cadastra.streaming.snapshots import start_snapshot_stream
+
+    landing = os.path.join(scratch, "registro")
+    tables = {n: read_table(spark, small, n) for n in ("estabelecimentos", "empresas", "cnaes", "municipios")}
+
+    def land(months):
+        for name, df in tables.items():
+            part = df.where(F.col("data_referencia").isin(months))
+            part.coalesce(1).write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    checkpoint = os.path.join(scratch, "ck")
+    land(["2024-07", "2024-08"])
+    run_until_idle(start_snapshot_stream(spark, landing, wh, checkpoint))
+    land(["2024-09", "2024-10", "2024-11", "2024-12"])
+    run_until_idle(start_snapshot_stream(spark, landing, wh, checkpoint))
+    run_until_idle(start_snapshot_stream(spark, landing, wh, checkpoint))
+    got = wh.read("leads")
+    assert got.groupBy("cnpj", "data_referencia").count().where("count > 1").count() == 0
+    backfill = lead_history(*tables.values())
+    assert backfill.exceptAll(got).count() == 0
+    extra = got.exceptAll(backfill).collect()
+    assert {r.data_referencia for r in extra} <= {"2024-10"}
