@@ -134,3 +134,24 @@ def test_interrupted_backfill_resumes_to_the_same_tables(spark, small, scratch,
     pipeline.history_backfill(wh, est, emp, cn, mu)
     for table in ("leads", "dim_cnae", "dim_municipio", "leads_current"):
         assert _rows(wh.read(table)) == _rows(backfilled.read(table))
+
+
+def test_monthly_refresh_loads_the_archived_month(spark, small):
+    from cadastra.operators.dimensions import as_of, first_seen
+    from cadastra.operators.leads import build_leads
+    from cadastra.plans import jobs
+
+    loaded = jobs.monthly_refresh(spark, small)
+    assert {r[0] for r in loaded.select("data_referencia").distinct().collect()} == {"2025-01"}
+    est = jobs.scan_establishments(spark, small)
+    emp = jobs.scan_companies(spark, small)
+    cn = jobs.scan_cnaes(spark, small).withColumn("data_referencia", F.lit("2025-01"))
+    mu = jobs.scan_municipios(spark, small).withColumn("data_referencia", F.lit("2025-01"))
+    staged_cn, staged_mu = read_table(spark, small, "cnaes"), read_table(spark, small, "municipios")
+    months = [r[0] for r in read_table(spark, small, "estabelecimentos").select("data_referencia").distinct().collect()]
+    all_cn = staged_cn.where(F.col("data_referencia").isin(months)).select("codigo", "descricao", "data_referencia").unionByName(cn.select("codigo", "descricao", "data_referencia"))
+    all_mu = staged_mu.where(F.col("data_referencia").isin(months)).select("codigo", "nome", "data_referencia").unionByName(mu.select("codigo", "nome", "data_referencia"))
+    expected = build_leads(
+        est, emp, as_of(first_seen(all_cn, "descricao"), "2025-01", "descricao"), as_of(first_seen(all_mu, "nome"), "2025-01", "nome")
+    ).withColumn("data_referencia", F.lit("2025-01"))
+    assert _rows(loaded) == _rows(expected)
