@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--warehouse", required=True, help="warehouse root (shared storage)")
     parser.add_argument("--as-of", default=None, help="instant the window ends, ISO 8601 (default: now, UTC)")
     parser.add_argument("--days", type=int, default=15)
+    parser.add_argument("--allow-partial", action="store_true",
+                        help="full: load a month even when one of its needed archives is corrupt")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     log = logging.getLogger("cadastra")
@@ -77,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
             )
     else:
         for month in months:
-            jobs.ingest_month(spark, args.registry, wh, month, build=True, target=extracted)
+            jobs.ingest_month(spark, args.registry, wh, month, build=True, target=extracted,
+                              allow_partial=args.allow_partial)
     log.info("done")
     return 0
 

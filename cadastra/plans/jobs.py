@@ -589,14 +589,20 @@ def delivery_ingest(spark: SparkSession, sf_dir: str, month: str = ARCHIVED_MONT
 
 
 def ingest_month(
-    spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, build: bool = False, target: str | None = None
+    spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, build: bool = False, target: str | None = None,
+    allow_partial: bool = False,
 ) -> dict:
     """Expand, read and stage one archived month into ``wh`` (and load it fully with ``build``).
 
     Returns the reject counts per family.  A family without members fails
-    before any table is touched.
+    before any table is touched, and so does a needed archive that could not
+    be expanded, unless ``allow_partial`` accepts loading the rest: history
+    rows are insert-only, so a partly loaded month cannot be repaired later.
     """
     target, outcomes = expand_landed(spark, sf_dir, f"ingest-{month}", [month], target)
+    failed = [tuple(r) for r in manifest.failed_needed_archives(outcomes).where(F.col(MONTH) == month).collect()]
+    if failed and not allow_partial:
+        raise pipeline.IncompleteDeliveryError(f"month {month}: needed archives could not be expanded: {failed}")
     rows = {}
     for family in ("estabelecimentos", "empresas", "cnaes", "municipios"):
         rows[family] = ingest.read_members(spark, outcomes, target, family)
@@ -627,8 +633,14 @@ def ingest_month(
     return counts
 
 
-def monthly_refresh(spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
-    """Choose complete, recently updated months; expand, read and load them; return their history rows."""
+def monthly_refresh(
+    spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, days: int = WINDOW_DAYS, allow_partial: bool = False
+) -> DataFrame:
+    """Choose complete, recently updated months; expand, read and load them; return their history rows.
+
+    Months load oldest first; a month whose needed archive is corrupt stops
+    the run before that month writes anything (see ``ingest_month``).
+    """
     import logging
 
     ls, files = _tables(spark, sf_dir, "listagens", "arquivos")
@@ -639,7 +651,7 @@ def monthly_refresh(spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF
         logging.getLogger(__name__).warning("months not loadable now: %s", skipped)
     wh, *_ = _seeded(spark, sf_dir, "refresh", all_months=True)
     for month in load:
-        ingest_month(spark, sf_dir, wh, month, build=True)
+        ingest_month(spark, sf_dir, wh, month, build=True, allow_partial=allow_partial)
     return wh.read("leads").where(F.col(MONTH).isin(load))
 
 

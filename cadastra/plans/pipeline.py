@@ -45,6 +45,10 @@ class EmptyFamilyError(RuntimeError):
     """A delivery lacks one of its file families; the tables were left untouched."""
 
 
+class IncompleteDeliveryError(RuntimeError):
+    """An archive the loader needs could not be expanded; the month was not loaded."""
+
+
 def _no_hook(month: str, step: str) -> None:
     return None
 

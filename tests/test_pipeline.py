@@ -155,3 +155,32 @@ def test_monthly_refresh_loads_the_archived_month(spark, small):
         est, emp, as_of(first_seen(all_cn, "descricao"), "2025-01", "descricao"), as_of(first_seen(all_mu, "nome"), "2025-01", "nome")
     ).withColumn("data_referencia", F.lit("2025-01"))
     assert _rows(loaded) == _rows(expected)
+
+
+def test_corrupt_needed_archive_stops_the_month(spark, small, scratch):
+    from cadastra.plans import jobs
+
+    pacotes = read_table(spark, small, "pacotes")
+    # Made-up damage for the test: a second establishment archive that landed cut short.
+    cut = (
+        pacotes.where(F.col("nome") == "Estabelecimentos0.zip")
+        .withColumn("nome", F.lit("Estabelecimentos1.zip"))
+        .withColumn("conteudo", F.expr("substring(conteudo, 1, 64)"))
+    )
+    broken = pacotes.unionByName(cut)
+    folder = os.path.join(scratch, "registro")
+    broken.write.parquet(os.path.join(folder, "pacotes.parquet"))
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.setup()
+    with pytest.raises(pipeline.IncompleteDeliveryError, match="Estabelecimentos1.zip"):
+        jobs.ingest_month(spark, folder, wh, "2025-01", build=True)
+    for table in ("leads", "leads_current", "dim_cnae", "dim_municipio"):
+        assert wh.read(table).count() == 0
+
+    jobs.ingest_month(spark, folder, wh, "2025-01", build=True, allow_partial=True)
+    loaded = wh.read("leads")
+    assert loaded.count() > 0
+    first_archive = jobs.scan_establishments(spark, small).where(F.col("arquivo") == "Estabelecimentos0.zip")
+    ids = first_archive.select(F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv").alias("cnpj"))
+    assert loaded.join(ids, "cnpj", "left_anti").count() == 0
