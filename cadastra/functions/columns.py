@@ -27,6 +27,20 @@ def cnpj(basico: str = "cnpj_basico", ordem: str = "cnpj_ordem", dv: str = "cnpj
     return F.concat(F.col(basico), F.col(ordem), F.col(dv))
 
 
+def cnpj_is(value: str, basico: str = "cnpj_basico", ordem: str = "cnpj_ordem", dv: str = "cnpj_dv") -> Column:
+    """Rows whose three id parts concatenate to ``value``.
+
+    Besides the exact test, the first part must be a prefix of ``value`` and
+    the last a suffix.  Those are plain ``IN`` lists over single columns, so
+    they reach the Parquet scan (row groups skipped by their statistics) and
+    carry over to the company side through the join on the root, where the
+    concatenation alone does neither.
+    """
+    prefixes = [value[:i] for i in range(len(value) + 1)]
+    suffixes = [value[i:] for i in range(len(value) + 1)]
+    return F.col(basico).isin(prefixes) & F.col(dv).isin(suffixes) & (cnpj(basico, ordem, dv) == F.lit(value))
+
+
 def phone(area: str = "ddd1", number: str = "telefone1") -> Column:
     """Phone as area code then number; NULL when either half is NULL."""
     return F.concat(F.col(area), F.col(number))

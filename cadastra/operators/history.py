@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.functions.columns import cnpj_is
 from cadastra.operators.common import materialize, stop_at_first_bad
 from cadastra.operators.dimensions import dimension_violations, first_seen
 from cadastra.operators.leads import (
@@ -57,12 +58,14 @@ def lead_history(
     cnaes: DataFrame,
     municipios: DataFrame,
     legacy_swap: bool = False,
+    cnpj: str | None = None,
 ) -> DataFrame:
     """The snapshot history a month-by-month load from empty would leave.
 
     Output: the 11 lead columns and ``data_referencia``; one row per
     (cnpj, month), for every staged month before the first one that fails its
-    key checks.
+    key checks.  With ``cnpj``, only that establishment's rows are built;
+    key checks still read every row, so the months kept are the same.
     """
     pubs = publication_list(establishments)
     est = first_publication(establishments, publications=pubs)
@@ -71,6 +74,8 @@ def lead_history(
     dim_cnae = materialize(first_seen(cnaes, "descricao", months, stop_at_violation=False))
     dim_municipio = materialize(first_seen(municipios, "nome", months, stop_at_violation=False))
     rows = active_rows(stage_establishments(est))
+    if cnpj is not None:
+        rows = rows.where(cnpj_is(cnpj))
     rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
     grouped = consolidate(rows)
     flags = (

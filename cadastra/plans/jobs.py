@@ -57,10 +57,10 @@ def _tables(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, sf_dir, n) for n in names]
 
 
-def history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The snapshot history a month-by-month backfill of the staged deliveries leaves."""
+def history(spark: SparkSession, sf_dir: str, cnpj: str | None = None) -> DataFrame:
+    """The snapshot history a month-by-month backfill of the staged deliveries leaves (of one ``cnpj``)."""
     est, emp, cn, mu = _tables(spark, sf_dir, "estabelecimentos", "empresas", "cnaes", "municipios")
-    return lead_history(est, emp, cn, mu)
+    return lead_history(est, emp, cn, mu, cnpj=cnpj)
 
 
 # ------------------------------------------------------------------ lead build
@@ -266,18 +266,18 @@ def lead_sample_by_uf(spark: SparkSession, sf_dir: str, fraction: float = SAMPLE
 
 def lead_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = None, month: str = LATEST_MONTH) -> DataFrame:
     """The lead of one cnpj in one month (default: the month's smallest cnpj)."""
-    h = history(spark, sf_dir)
-    if cnpj is None:
-        h = materialize(h.where(F.col(MONTH) == month))
-        cnpj = h.select(F.min("cnpj")).scalar()
-    return search.get_lead(h, cnpj, month)
+    if cnpj is not None:
+        return search.get_lead(history(spark, sf_dir, cnpj), cnpj, month)
+    h = materialize(history(spark, sf_dir).where(F.col(MONTH) == month))
+    return search.get_lead(h, h.select(F.min("cnpj")).scalar(), month)
 
 
 def lead_history_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = None) -> DataFrame:
     """Every monthly snapshot of one cnpj (default: the one present in most months)."""
+    if cnpj is not None:
+        return search.lead_history_of(history(spark, sf_dir, cnpj), cnpj)
     h = history(spark, sf_dir)
-    key = cnpj if cnpj is not None else search.most_frequent(h, "cnpj")
-    return search.lead_history_of(h, key)
+    return search.lead_history_of(h, search.most_frequent(h, "cnpj"))
 
 
 def leads_by_uf(spark: SparkSession, sf_dir: str, uf: str = "SP", month: str = LATEST_MONTH, limit: int = 100, offset: int = 0) -> DataFrame:

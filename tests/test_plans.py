@@ -44,3 +44,17 @@ def test_point_lookup_on_stored_history_prunes(spark, small, scratch):
     plan = _executed(h.where((F.col("cnpj") == key) & (F.col("data_referencia") == "2024-08")))
     assert "PartitionFilters: [isnotnull(data_referencia" in plan
     assert f"EqualTo(cnpj,{key})" in plan
+
+
+def test_point_lookup_equals_the_filtered_history_and_reaches_the_scans(spark, small):
+    from collections import Counter
+
+    full = jobs.history(spark, small)
+    ids = [r.cnpj for r in full.select("cnpj").distinct().orderBy("cnpj").limit(3).collect()]
+    for c in ids + ["00000000000000", ""]:
+        got = Counter(tuple(r) for r in jobs.lead_history_by_cnpj(spark, small, c).collect())
+        assert got == Counter(tuple(r) for r in full.where(F.col("cnpj") == c).collect())
+    plan = _executed(jobs.lead_by_cnpj(spark, small, ids[0], month="2024-12"))
+    basico = re.findall(r"In\(cnpj_basico, \[[^\]]*\]\)", plan)
+    assert len(basico) >= 2, "the prefix list should reach the establishment and the company scans"
+    assert all(ids[0][:8] in found for found in basico)

@@ -56,3 +56,13 @@ def test_filters_are_exact(spark):
 def test_page_plan_is_a_top_k(spark):
     plan = search.by_uf(_history(spark), "SP", "2024-07", 10, 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_cnpj_is_matches_every_split_of_the_id(spark):
+    from cadastra.functions.columns import cnpj_is
+
+    # Made-up unpadded id parts: two splits of "1234" and near misses.
+    rows = [("1", "23", "4"), ("12", "3", "4"), ("", "1234", ""), ("123", "4", None), ("1", "2", "34x"), ("2", "3", "4")]
+    df = spark.createDataFrame(rows, "cnpj_basico string, cnpj_ordem string, cnpj_dv string")
+    got = sorted(tuple(r) for r in df.where(cnpj_is("1234")).collect())
+    assert got == sorted([("1", "23", "4"), ("12", "3", "4"), ("", "1234", "")])
