@@ -50,9 +50,25 @@ def most_frequent(df: DataFrame, column: str) -> Column:
     return top.scalar()
 
 
-def list_leads(history: DataFrame, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """A page of the whole history across months, by cnpj then month."""
-    return ordered_page(history.select(*HISTORY_COLUMNS), ["cnpj", MONTH], limit, offset)
+def list_leads(
+    history: DataFrame, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0, after: tuple[str, str] | None = None
+) -> DataFrame:
+    """A page of the whole history across months, by cnpj then month.
+
+    An ``offset`` page keeps ``offset + limit`` rows per task and merges them
+    in one task: right for the first pages, heavy for deep ones.  For deep
+    paging pass ``after``, the ``(cnpj, data_referencia)`` of the last row
+    already served; the page starts right after it.  That bound is a plain
+    comparison on cnpj, so it reaches the scan (on the stored history, range
+    sorted by cnpj, whole row groups are skipped), and each task keeps only
+    ``offset + limit`` rows past the bound.
+    """
+    rows = history.select(*HISTORY_COLUMNS)
+    if after is not None:
+        last_cnpj, last_month = F.lit(after[0]), F.lit(after[1])
+        past = (F.col("cnpj") > last_cnpj) | ((F.col("cnpj") == last_cnpj) & (F.col(MONTH) > last_month))
+        rows = rows.where((F.col("cnpj") >= last_cnpj) & past)
+    return ordered_page(rows, ["cnpj", MONTH], limit, offset)
 
 
 def get_lead(history: DataFrame, cnpj: str | Column, month: str | Column) -> DataFrame:

@@ -317,9 +317,11 @@ def leads_by_cnae_municipio_uf(
     return search.by_cnae_municipio_uf(h, cnae, municipio, uf, month, limit, offset)
 
 
-def leads_page(spark: SparkSession, sf_dir: str, limit: int = 100, offset: int = 0) -> DataFrame:
-    """A page of the whole history, by cnpj then month."""
-    return search.list_leads(history(spark, sf_dir), limit, offset)
+def leads_page(
+    spark: SparkSession, sf_dir: str, limit: int = 100, offset: int = 0, after: tuple[str, str] | None = None
+) -> DataFrame:
+    """A page of the whole history, by cnpj then month (``after``: the last (cnpj, month) served)."""
+    return search.list_leads(history(spark, sf_dir), limit, offset, after)
 
 
 def leads_page_capped(spark: SparkSession, sf_dir: str, limit: int = 5000, offset: int = 0) -> DataFrame:

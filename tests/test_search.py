@@ -66,3 +66,29 @@ def test_cnpj_is_matches_every_split_of_the_id(spark):
     df = spark.createDataFrame(rows, "cnpj_basico string, cnpj_ordem string, cnpj_dv string")
     got = sorted(tuple(r) for r in df.where(cnpj_is("1234")).collect())
     assert got == sorted([("1", "23", "4"), ("12", "3", "4"), ("", "1234", "")])
+
+
+@settings(max_examples=6, deadline=None)
+@given(size=st.integers(min_value=1, max_value=17))
+def test_keyset_pages_concatenate_to_the_ordered_history(spark, size):
+    h = _history(spark)
+    expected = sorted((tuple(r) for r in h.collect()), key=lambda r: (r[0], r[-1]))
+    pages, after = [], None
+    while True:
+        page = [tuple(r) for r in search.list_leads(h, size, after=after).collect()]
+        if not page:
+            break
+        pages.extend(page)
+        after = (page[-1][0], page[-1][-1])
+    assert pages == expected
+
+
+def test_keyset_bound_reaches_the_scan(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "historico")
+    _history(spark).write.parquet(path)
+    page = search.list_leads(spark.read.parquet(path), 5, after=("00000000000004", "2024-08"))
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(cnpj,00000000000004)" in plan
+    assert [(r.cnpj, r.data_referencia) for r in page.collect()][:2] == [("00000000000005", "2024-07"), ("00000000000005", "2024-08")]
