@@ -26,17 +26,41 @@ def page_bounds(limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> tuple[int, i
     return min(int(limit), MAX_PAGE_SIZE), int(offset)
 
 
-def ordered_page(df: DataFrame, order: list[str], limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """Skip ``offset`` rows in ``order`` and return the next ``limit`` (capped) rows."""
+def ordered_page(
+    df: DataFrame, order: list[str], limit: int = DEFAULT_PAGE_SIZE, offset: int = 0, after: tuple | None = None
+) -> DataFrame:
+    """Skip ``offset`` rows in ``order`` and return the next ``limit`` (capped) rows.
+
+    With ``after`` (the ``order`` values of the last row served), only rows
+    strictly past it in ``order`` are paged.  The bound adds a plain
+    ``>=`` on the first order column, which reaches the Parquet scan.
+    """
     limit, offset = page_bounds(limit, offset)
+    if after is not None:
+        df = df.where(_past(order, after))
     ordered = df.orderBy(*[F.col(c).asc() for c in order])
     return (ordered.offset(offset) if offset else ordered).limit(limit)
 
 
+def _past(order: list[str], after: tuple) -> Column:
+    """Rows strictly after ``after`` in the lexicographic ``order``."""
+    past = F.lit(False)
+    for i in reversed(range(len(order))):
+        tie = F.lit(True)
+        for c, v in zip(order[:i], after[:i]):
+            tie = tie & (F.col(c) == F.lit(v))
+        past = past | (tie & (F.col(order[i]) > F.lit(after[i])))
+    return (F.col(order[0]) >= F.lit(after[0])) & past
+
+
 def _value(v: str | Column) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
+def _key(after: str | None) -> tuple | None:
+    return None if after is None else (after,)
+
+
 def most_frequent(df: DataFrame, column: str) -> Column:
     """Scalar subquery: the most frequent non-NULL value of ``column``, smallest on ties."""
     top = (
@@ -63,12 +87,7 @@ def list_leads(
     sorted by cnpj, whole row groups are skipped), and each task keeps only
     ``offset + limit`` rows past the bound.
     """
-    rows = history.select(*HISTORY_COLUMNS)
-    if after is not None:
-        last_cnpj, last_month = F.lit(after[0]), F.lit(after[1])
-        past = (F.col("cnpj") > last_cnpj) | ((F.col("cnpj") == last_cnpj) & (F.col(MONTH) > last_month))
-        rows = rows.where((F.col("cnpj") >= last_cnpj) & past)
-    return ordered_page(rows, ["cnpj", MONTH], limit, offset)
+    return ordered_page(history.select(*HISTORY_COLUMNS), ["cnpj", MONTH], limit, offset, after)
 
 
 def get_lead(history: DataFrame, cnpj: str | Column, month: str | Column) -> DataFrame:
@@ -81,16 +100,22 @@ def lead_history_of(history: DataFrame, cnpj: str | Column) -> DataFrame:
     return history.where(F.col("cnpj") == _value(cnpj)).select(*HISTORY_COLUMNS)
 
 
-def by_uf(history: DataFrame, uf: str | Column, month: str | Column, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """A page of one month's leads in one state."""
+def by_uf(
+    history: DataFrame, uf: str | Column, month: str | Column, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0,
+    after: str | None = None,
+) -> DataFrame:
+    """A page of one month's leads in one state (``after``: the last cnpj served)."""
     rows = history.where((F.col("uf") == _value(uf)) & (F.col(MONTH) == _value(month)))
-    return ordered_page(rows.select(*HISTORY_COLUMNS), ["cnpj"], limit, offset)
+    return ordered_page(rows.select(*HISTORY_COLUMNS), ["cnpj"], limit, offset, _key(after))
 
 
-def by_cnae(history: DataFrame, cnae: str | Column, month: str | Column, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
+def by_cnae(
+    history: DataFrame, cnae: str | Column, month: str | Column, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0,
+    after: str | None = None,
+) -> DataFrame:
     """A page of one month's leads with one main activity code (secondary codes are not searched)."""
     rows = history.where((F.col("cnae") == _value(cnae)) & (F.col(MONTH) == _value(month)))
-    return ordered_page(rows.select(*HISTORY_COLUMNS), ["cnpj"], limit, offset)
+    return ordered_page(rows.select(*HISTORY_COLUMNS), ["cnpj"], limit, offset, _key(after))
 
 
 def by_cnae_municipio_uf(
@@ -101,10 +126,12 @@ def by_cnae_municipio_uf(
     month: str | Column,
     limit: int = DEFAULT_PAGE_SIZE,
     offset: int = 0,
+    after: str | None = None,
 ) -> DataFrame:
     """A page of one month's leads with an activity, a town name and a state.
 
     A town name shared by several states matches only the requested state.
+    ``after`` is the last cnpj served, for paging deep without an offset.
     """
     rows = history.where(
         (F.col("cnae") == _value(cnae))
@@ -112,4 +139,4 @@ def by_cnae_municipio_uf(
         & (F.col("uf") == _value(uf))
         & (F.col(MONTH) == _value(month))
     )
-    return ordered_page(rows.select(*HISTORY_COLUMNS), ["cnpj"], limit, offset)
+    return ordered_page(rows.select(*HISTORY_COLUMNS), ["cnpj"], limit, offset, _key(after))

@@ -280,18 +280,24 @@ def lead_history_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = No
     return search.lead_history_of(h, search.most_frequent(h, "cnpj"))
 
 
-def leads_by_uf(spark: SparkSession, sf_dir: str, uf: str = "SP", month: str = LATEST_MONTH, limit: int = 100, offset: int = 0) -> DataFrame:
+def leads_by_uf(
+    spark: SparkSession, sf_dir: str, uf: str = "SP", month: str = LATEST_MONTH, limit: int = 100, offset: int = 0,
+    after: str | None = None,
+) -> DataFrame:
     """A page of a month's leads in one state."""
-    return search.by_uf(history(spark, sf_dir), uf, month, limit, offset)
+    return search.by_uf(history(spark, sf_dir), uf, month, limit, offset, after)
 
 
-def leads_by_cnae(spark: SparkSession, sf_dir: str, cnae: str | None = None, month: str = LATEST_MONTH, limit: int = 100, offset: int = 0) -> DataFrame:
+def leads_by_cnae(
+    spark: SparkSession, sf_dir: str, cnae: str | None = None, month: str = LATEST_MONTH, limit: int = 100,
+    offset: int = 0, after: str | None = None,
+) -> DataFrame:
     """A page of a month's leads with one activity (default: the month's most common)."""
     h = history(spark, sf_dir)
     if cnae is None:
         h = materialize(h.where(F.col(MONTH) == month))
         cnae = search.most_frequent(h, "cnae")
-    return search.by_cnae(h, cnae, month, limit, offset)
+    return search.by_cnae(h, cnae, month, limit, offset, after)
 
 
 def leads_by_cnae_municipio_uf(
@@ -303,6 +309,7 @@ def leads_by_cnae_municipio_uf(
     month: str = LATEST_MONTH,
     limit: int = 100,
     offset: int = 0,
+    after: str | None = None,
 ) -> DataFrame:
     """A page of a month's leads with an activity, in a town and state.
 
@@ -314,7 +321,7 @@ def leads_by_cnae_municipio_uf(
         h = materialize(h.where((F.col(MONTH) == month) & (F.col("uf") == uf)))
         cnae = cnae if cnae is not None else search.most_frequent(h, "cnae")
         municipio = municipio if municipio is not None else search.most_frequent(h, "municipio_nome")
-    return search.by_cnae_municipio_uf(h, cnae, municipio, uf, month, limit, offset)
+    return search.by_cnae_municipio_uf(h, cnae, municipio, uf, month, limit, offset, after)
 
 
 def leads_page(

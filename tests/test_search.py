@@ -92,3 +92,16 @@ def test_keyset_bound_reaches_the_scan(spark, scratch):
     plan = page._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(cnpj,00000000000004)" in plan
     assert [(r.cnpj, r.data_referencia) for r in page.collect()][:2] == [("00000000000005", "2024-07"), ("00000000000005", "2024-08")]
+
+
+def test_keyset_pages_of_one_state(spark):
+    h = _history(spark)
+    expected = [tuple(r) for r in search.by_uf(h, "SP", "2024-07", 1000).collect()]
+    pages, after = [], None
+    while True:
+        page = [tuple(r) for r in search.by_uf(h, "SP", "2024-07", 3, after=after).collect()]
+        if not page:
+            break
+        pages.extend(page)
+        after = page[-1][0]
+    assert pages == expected and len(expected) > 3
