@@ -23,3 +23,28 @@ def test_load_and_full_are_repeatable(spark, small, scratch):
     assert main(["full", "--registry", small, "--warehouse", root, "--as-of", "2025-01-20T12:00:00Z"]) == 0
     assert {t: _rows(wh, t) for t in state} == state
     assert os.path.isdir(os.path.join(root, "extracted", "2025-01"))
+
+
+def test_search_prints_the_pages_of_the_stored_history(spark, small, scratch, capsys):
+    import json
+
+    from cadastra.operators import search
+
+    root = os.path.join(scratch, "wh")
+    assert main(["load", "--registry", small, "--warehouse", root, "--as-of", "2024-12-20T00:00:00Z"]) == 0
+    history = Warehouse(spark, root).read("leads")
+
+    def printed(*argv):
+        capsys.readouterr()
+        assert main(["search", "--warehouse", root, *argv]) == 0
+        return [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+
+    assert printed("--month", "2024-12", "--uf", "SP", "--limit", "7") == rows(search.by_uf(history, "SP", "2024-12", 7))
+    first = printed("--limit", "3")
+    assert first == rows(search.list_leads(history, 3))
+    nxt = printed("--limit", "3", "--after", f"{first[-1][0]},{first[-1][-1]}")
+    assert nxt == rows(search.list_leads(history, 3, 3))
+    assert printed("--cnpj", first[0][0], "--month", "2024-12") == rows(search.get_lead(history, first[0][0], "2024-12"))
