@@ -55,8 +55,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     wh = Warehouse(spark, args.warehouse)
     if args.command == "search":
+        from pyspark.errors import AnalysisException
+
         try:
             page = _search(wh.read("leads"), args)
+        except AnalysisException as e:
+            parser.error(f"no lead history under {args.warehouse}: {e.getMessage()[:200]}")
         except ValueError as e:
             parser.error(str(e))
         for row in page.collect():

@@ -48,3 +48,18 @@ def test_search_prints_the_pages_of_the_stored_history(spark, small, scratch, ca
     nxt = printed("--limit", "3", "--after", f"{first[-1][0]},{first[-1][-1]}")
     assert nxt == rows(search.list_leads(history, 3, 3))
     assert printed("--cnpj", first[0][0], "--month", "2024-12") == rows(search.get_lead(history, first[0][0], "2024-12"))
+
+
+def test_search_rejects_bad_requests(spark, scratch):
+    import pytest
+
+    root = os.path.join(scratch, "absent")
+    with pytest.raises(SystemExit):
+        main(["search", "--warehouse", root, "--limit", "3"])
+    Warehouse(spark, root).setup()
+    for argv in (["--limit", "0"], ["--offset", "-1"], ["--month", "2024-12"], ["--month", "2024-12", "--uf", "SP", "--cnae", "1"]):
+        with pytest.raises(SystemExit):
+            main(["search", "--warehouse", root, *argv])
+    assert main(["search", "--warehouse", root, "--month", "2024-12", "--uf", "SP"]) == 0
+    with pytest.raises(SystemExit):
+        main(["load", "--warehouse", root])
