@@ -10,6 +10,7 @@ return the written table.  Defaults mirror the typical monthly run.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,6 +43,8 @@ from cadastra.sources.archives import bad_archives as _bad_archives
 from cadastra.sources.listings import listing_entries as _listing_entries
 from cadastra.sources.registry import first_publication, later_publications, read_table
 
+log = logging.getLogger(__name__)
+
 # Defaults of the monthly run.
 LATEST_MONTH = "2024-12"
 LOOKUP_CHECK_MONTH = "2024-11"
@@ -120,9 +123,7 @@ def _lookup_warehouse(spark: SparkSession, sf_dir: str, table: str, name: str) -
     try:
         pipeline.load_lookup_months(wh, table, rows)
     except pipeline.KeyViolationError as err:
-        import logging
-
-        logging.getLogger(__name__).warning("lookup load stopped: %s", err)
+        log.warning("lookup load stopped: %s", err)
     return wh.read(table)
 
 
@@ -572,15 +573,13 @@ def snapshot_reload_republished(spark: SparkSession, sf_dir: str, month: str = "
 
 def load_updated_months(spark: SparkSession, sf_dir: str, as_of: str = LOAD_AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
     """Load the staged months updated within the window, oldest first; return their history rows."""
-    import logging
-
     (ls,) = _tables(spark, sf_dir, "listagens")
     chosen = [r["mes"] for r in manifest.updated_months(ls, as_of, days).orderBy("ordem").collect()]
     est, emp, cn, mu = _registry(spark, sf_dir)
     staged = _staged_months(est)
     missing = [m for m in chosen if m not in staged]
     if missing:
-        logging.getLogger(__name__).warning("months without staged data, skipped: %s", missing)
+        log.warning("months without staged data, skipped: %s", missing)
     to_load = [m for m in chosen if m in staged]
     first = to_load[0] if to_load else None
     wh = _warehouse(spark, "load")
@@ -615,8 +614,6 @@ def ingest_month(
     rows = {}
     for family in ("estabelecimentos", "empresas", "cnaes", "municipios"):
         rows[family] = ingest.read_members(spark, outcomes, target, family)
-    import logging
-
     counts = {}
     kept = {}
     for family, df in rows.items():
@@ -625,7 +622,7 @@ def ingest_month(
         observed = df.observe(seen, F.count(F.lit(1)).alias("registros"), F.count("_bad").alias("rejeitados"))
         observed.write.mode("overwrite").parquet(path)
         counts[family] = seen.get
-        logging.getLogger(__name__).info("month %s, %s: %s", month, family, counts[family])
+        log.info("month %s, %s: %s", month, family, counts[family])
         kept[family] = spark.read.parquet(path).where(F.col("_bad").isNull())
     est = kept["estabelecimentos"]
     emp = kept["empresas"]
@@ -650,14 +647,12 @@ def monthly_refresh(
     Months load oldest first; a month whose needed archive is corrupt stops
     the run before that month writes anything (see ``ingest_month``).
     """
-    import logging
-
     ls, files = _tables(spark, sf_dir, "listagens", "arquivos")
     plan = manifest.refresh_plan(ls, files, as_of, days).orderBy("ordem").collect()
     load = [r["mes"] for r in plan if r["carregar"]]
     skipped = [r["mes"] for r in plan if not r["carregar"]]
     if skipped:
-        logging.getLogger(__name__).warning("months not loadable now: %s", skipped)
+        log.warning("months not loadable now: %s", skipped)
     wh, *_ = _seeded(spark, sf_dir, "refresh", all_months=True)
     for month in load:
         ingest_month(spark, sf_dir, wh, month, build=True, allow_partial=allow_partial)
