@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of text that are worked on at once; a longer text is taken alone.
 TEXT_BYTES = 1 << 20
@@ -30,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold about ``TEXT_BYTES`` of text."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0), dtype=np.int64)
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
         parts = np.cumsum(sizes) // TEXT_BYTES
         starts = np.flatnonzero(np.diff(parts, prepend=-1)) if len(parts) else []
         for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
@@ -39,7 +40,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Itera
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and where each text's words start (one entry more than texts)."""
-    texts = pa.concat_arrays([pa.compute.fill_null(texts, "").cast(pa.large_string())])
+    texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
     at = at - at[0]
