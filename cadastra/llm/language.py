@@ -8,9 +8,10 @@ mean over all its windows, weighted by their letters.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,6 +177,24 @@ def identify(documents: DataFrame, model: dict | None) -> DataFrame:
     return map_rows(documents.select("doc_id", "text"), start, schema)
 
 
+def fill_language(documents: DataFrame) -> DataFrame:
+    """The documents that are in some language, ``lang`` filled in where it was NULL.
+
+    The network learns from the labelled rows.  Only texts without a letter
+    have no language; other columns stay as they are.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(fit(documents))
+
+    @F.pandas_udf("string")
+    def language(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        identifier = Identifier(shared.value) if shared.value else None
+        for texts in parts:
+            yield texts.map(lambda t: identifier.predict(t)[0] if identifier else UNKNOWN)
+
+    lettered = documents.where(F.col("text").rlike(r"\p{L}"))
+    return lettered.withColumn("lang", F.coalesce("lang", language("text"))).select(*documents.columns)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A quarter of the documents, kept from training to measure accuracy."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2

@@ -257,6 +257,12 @@ def shingle_components(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def remove_similar(documents: DataFrame) -> DataFrame:
+    """One document of each component, that with the smallest ``doc_id``, with all its columns."""
+    others = materialize(shingle_components(documents).where("doc_id <> component_id").select("doc_id"))
+    return documents.join(bounded_broadcast(others), "doc_id", "left_anti").select(*documents.columns)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set and the component of similar documents it is in."""
     return shingle_components(spark.read.parquet(f"{folder}/documents.parquet"))
