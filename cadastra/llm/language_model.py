@@ -26,6 +26,9 @@ from cadastra.operators.common import materialize
 
 BASE = 1.5
 BITS_PER_ENTRY, PROBES = 8, 4
+MASK = np.left_shift(1, np.arange(8)).astype(np.uint8)
+# Level of the largest 64-bit count.
+HIGHEST = 108
 # Filter bytes that a worker holds at once.
 PART_BYTES = 128 << 20
 # Training tokens whose n-grams share a segment of the filter.
@@ -78,9 +81,16 @@ def _segment(grams: np.ndarray, segments: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _place(grams: np.ndarray, level: int, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
-    """The bit that a probe for an n-gram at a level looks at, in a segment of so many bits."""
-    return (mix(grams + np.array([level * PROBES + probe + 1], np.uint64) * PAIR) % bits).astype(np.int64)
+def _at_level(grams: np.ndarray, level: int) -> np.ndarray:
+    """A hash of each n-gram paired with a level."""
+    x = (grams + np.array([level], np.uint64) * PAIR) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _place(pairs: np.ndarray, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit that a probe for such a pair looks at, in a segment of so many bits (fewer than 2^32)."""
+    step = pairs << np.uint64(32) | np.uint64(1)
+    return (pairs + step * np.uint64(probe) >> np.uint64(32)) * bits >> np.uint64(32)
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -122,8 +132,9 @@ def _build_segments(batches: Iterator[pa.RecordBatch], segments: int) -> Iterato
         field = np.zeros((int(level_of.sum()) * BITS_PER_ENTRY + 7) // 8 * 8, np.bool_)
         for level in range(1, int(level_of.max()) + 1):
             some, level_of = some[level_of >= level], level_of[level_of >= level]
+            pairs = _at_level(some, level)
             for probe in range(PROBES):
-                field[_place(some, level, probe, np.uint64(len(field)))] = True
+                field[_place(pairs, probe, np.uint64(len(field)))] = True
         yield pa.RecordBatch.from_pydict({
             "segment": pa.array([segment[start]], pa.int64()), "bits": pa.array([np.packbits(field, bitorder="little").tobytes()], pa.binary())})
 
@@ -133,7 +144,7 @@ class Filter:
 
     def __init__(self, segments: int, rows: list[tuple[int, bytes]]):
         self.segments = segments
-        self.sizes, self.starts = np.zeros(segments, np.uint64), np.zeros(segments, np.int64)
+        self.sizes, self.starts = np.zeros(segments, np.uint64), np.zeros(segments, np.uint64)
         lengths = np.array([len(bits) for _, bits in rows], np.int64)
         here = np.array([segment for segment, _ in rows], np.int64)
         self.sizes[here], self.starts[here] = lengths * 8, (np.cumsum(lengths) - lengths) * 8
@@ -143,13 +154,18 @@ class Filter:
         """Ask for one level of each n-gram after another, as long as the filter has it."""
         found = np.zeros(len(grams), np.uint8)
         segment = _segment(grams, self.segments)
-        sizes, starts = self.sizes[segment], self.starts[segment]
-        left, level = np.flatnonzero(sizes > 0), 1
-        while len(left):
-            for probe in range(PROBES):
-                at = starts[left] + _place(grams[left], level, probe, sizes[left])
-                left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            found[left] = level
+        at = np.flatnonzero(self.sizes[segment] > 0)
+        asked, level = [at, grams[at], self.sizes[segment[at]], self.starts[segment[at]]], 1
+        while len(asked[0]) and level <= HIGHEST:
+            # The first probe alone rules out most; the others are made together.
+            for probes in ((0,), range(1, PROBES)):
+                _, some, sizes, starts = asked
+                pairs, held = _at_level(some, level), np.ones(len(some), np.bool_)
+                for probe in probes:
+                    bit = (starts + _place(pairs, probe, sizes)).view(np.int64)
+                    held &= self.bits.take(bit >> 3, mode="clip") & MASK.take(bit & 7, mode="clip") != 0
+                asked = [x[held] for x in asked]
+            found[asked[0]] = level
             level += 1
         return found
 
