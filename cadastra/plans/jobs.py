@@ -434,7 +434,8 @@ def extract_updated_months(spark: SparkSession, sf_dir: str, as_of: str = REFRES
 def encoding_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per archived text file: lines, and lines that are not valid UTF-8."""
     target, outcomes = expand_landed(spark, sf_dir, "encoding")
-    return ingest.line_validity(spark, outcomes, target)
+    (archives,) = _tables(spark, sf_dir, "pacotes")
+    return ingest.line_validity(spark, archives, outcomes, target)
 
 
 def _scan(spark: SparkSession, sf_dir: str, family: str) -> DataFrame:

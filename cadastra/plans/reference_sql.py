@@ -4,7 +4,9 @@ Each statement reads the registry tables as views under their own names
 (``estabelecimentos``, ``empresas``, ``cnaes``, ``municipios``, ``listagens``,
 ``arquivos``) and restates a job's result in plain SQL, so the Spark plans
 can be checked against an independent engine.  Jobs over ZIP archives have
-no statement here: they are checked against Python's own ZIP reader.
+no statement here: they are checked against Python's own ZIP reader.  The
+lead build, the history and its searches are checked against expected rows
+written by hand and a plain-Python version.
 """
 
 from __future__ import annotations
@@ -27,85 +29,17 @@ mu AS (
   SELECT codigo, arg_min(nome, data_referencia) AS nome, min(data_referencia) AS desde
   FROM municipios WHERE codigo IS NOT NULL GROUP BY codigo)"""
 
-# Consolidated leads of every staged month: one row per (month, id), each
-# column the largest non-NULL value over the paired rows.
-LEAD_HISTORY = FIRST_PUBLICATIONS + """,
-history AS (
-  SELECT e.cnpj_basico || e.cnpj_ordem || e.cnpj_dv AS cnpj,
-    max(c.razao_social) AS razao_social, max(e.nome_fantasia) AS nome_fantasia,
-    max(m.nome) AS municipio_nome, max(e.uf) AS uf, max(e.cnae_fiscal_principal) AS cnae,
-    max(d.descricao) AS cnae_descricao, max(c.porte_empresa) AS porte_empresa,
-    max(c.natureza_juridica) AS natureza_juridica, max(e.correio_eletronico) AS email,
-    max(e.ddd1 || e.telefone1) AS telefone, e.data_referencia
-  FROM est1 e
-  LEFT JOIN emp1 c ON c.cnpj_basico = e.cnpj_basico AND c.data_referencia = e.data_referencia
-  LEFT JOIN cn d ON d.codigo = e.cnae_fiscal_principal AND d.desde <= e.data_referencia
-  LEFT JOIN mu m ON m.codigo = e.municipio AND m.desde <= e.data_referencia
-  WHERE e.situacao_cadastral = '02'
-  GROUP BY e.data_referencia, e.cnpj_basico, e.cnpj_ordem, e.cnpj_dv)"""
 
 LEAD_COLUMNS_SQL = (
     "cnpj, razao_social, nome_fantasia, municipio_nome, uf, cnae, cnae_descricao, "
     "porte_empresa, natureza_juridica, email, telefone"
 )
-HISTORY_COLUMNS_SQL = LEAD_COLUMNS_SQL + ", data_referencia"
 STAGED_COLUMNS_SQL = (
     "cnpj_basico, cnpj_ordem, cnpj_dv, nome_fantasia, situacao_cadastral, cnae_fiscal_principal, "
     "cnae_fiscal_secundaria, municipio, uf, correio_eletronico, ddd1, telefone1"
 )
 
 
-def _leads_of(month: str, porte: str = "porte_empresa", natureza: str = "natureza_juridica", rows: str = "est1",
-              lookup_month: str | None = None) -> str:
-    lk = lookup_month or month
-    return f"""
-  SELECT e.cnpj_basico || e.cnpj_ordem || e.cnpj_dv AS cnpj,
-    max(c.razao_social) AS razao_social, max(e.nome_fantasia) AS nome_fantasia,
-    max(m.nome) AS municipio_nome, max(e.uf) AS uf, max(e.cnae_fiscal_principal) AS cnae,
-    max(d.descricao) AS cnae_descricao, max(c.{porte}) AS porte_empresa,
-    max(c.{natureza}) AS natureza_juridica, max(e.correio_eletronico) AS email,
-    max(e.ddd1 || e.telefone1) AS telefone
-  FROM {rows} e
-  LEFT JOIN emp1 c ON c.cnpj_basico = e.cnpj_basico AND c.data_referencia = '{month}'
-  LEFT JOIN cn d ON d.codigo = e.cnae_fiscal_principal AND d.desde <= '{lk}'
-  LEFT JOIN mu m ON m.codigo = e.municipio AND m.desde <= '{lk}'
-  WHERE e.situacao_cadastral = '02' AND e.data_referencia = '{month}'
-  GROUP BY e.cnpj_basico, e.cnpj_ordem, e.cnpj_dv"""
-
-
-LEAD_BUILD = "WITH" + FIRST_PUBLICATIONS + _leads_of("2024-12")
-LEAD_BUILD_LEGACY_SWAP = "WITH" + FIRST_PUBLICATIONS + _leads_of("2024-12", "natureza_juridica", "porte_empresa")
-MONTH_LOAD = LEAD_BUILD
-REPROCESS_OLDER_MONTH = "WITH" + FIRST_PUBLICATIONS + _leads_of("2024-07", lookup_month="2024-12")
-
-SNAPSHOT_HISTORY = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history"
-SNAPSHOT_APPEND = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history WHERE data_referencia = '2024-08'"
-LOAD_UPDATED_MONTHS = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history WHERE data_referencia = '2024-12'"
-
-SNAPSHOT_RELOAD_REPUBLISHED = (
-    "WITH"
-    + LEAD_HISTORY
-    + """,
-republished AS (
-  SELECT e.* FROM estabelecimentos e
-  JOIN (SELECT data_referencia, min(publicado_em) AS p FROM estabelecimentos GROUP BY 1) f
-    ON f.data_referencia = e.data_referencia AND e.publicado_em > f.p
-  WHERE e.data_referencia = '2024-10'),
-reloaded AS ("""
-    + _leads_of("2024-10", rows="republished", lookup_month="2024-12")
-    + f""")
-SELECT {LEAD_COLUMNS_SQL}, '2024-10' AS data_referencia FROM reloaded r
-WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.data_referencia = '2024-10' AND h.cnpj = r.cnpj)"""
-)
-
-SNAPSHOT_STREAM = (
-    SNAPSHOT_RELOAD_REPUBLISHED.replace(
-        f"SELECT {LEAD_COLUMNS_SQL}, '2024-10' AS data_referencia FROM reloaded r",
-        f"SELECT {HISTORY_COLUMNS_SQL} FROM history UNION ALL "
-        f"SELECT {LEAD_COLUMNS_SQL}, '2024-10' AS data_referencia FROM reloaded r",
-    )
-)
-
 ACTIVE_ESTABLISHMENTS = (
     f"SELECT {STAGED_COLUMNS_SQL}, data_referencia, arquivo FROM estabelecimentos WHERE situacao_cadastral = '02'"
 )
@@ -222,88 +156,8 @@ ufs AS (SELECT data_referencia, cnpj_basico, count(DISTINCT uf) AS u FROM a GROU
 SELECT br.data_referencia, br.cnpj_basico, br.f AS filiais_ativas, ufs.u AS ufs
 FROM br JOIN ufs ON br.data_referencia = ufs.data_referencia AND br.cnpj_basico IS NOT DISTINCT FROM ufs.cnpj_basico"""
 
-MONTH_LOAD_REPORT = f"""WITH{LEAD_HISTORY},
-v AS (SELECT data_referencia, count(*) AS linhas_estabelecimentos,
-             count(*) FILTER (WHERE situacao_cadastral = '02') AS linhas_ativas FROM est1 GROUP BY 1),
-g AS (SELECT data_referencia, count(*) AS leads,
-             count(*) FILTER (WHERE razao_social IS NULL) AS sem_razao_social,
-             count(*) FILTER (WHERE cnae_descricao IS NULL) AS sem_cnae_descricao,
-             count(*) FILTER (WHERE municipio_nome IS NULL) AS sem_municipio_nome,
-             count(*) FILTER (WHERE telefone IS NULL) AS sem_telefone FROM history GROUP BY 1)
-SELECT v.data_referencia, linhas_estabelecimentos, linhas_ativas, leads, sem_razao_social, sem_cnae_descricao,
-       sem_municipio_nome, sem_telefone
-FROM v JOIN g ON g.data_referencia = v.data_referencia"""
-
-LEADS_COUNT_BY_UF_MONTH = f"WITH{LEAD_HISTORY} SELECT data_referencia, uf, count(*) AS leads FROM history GROUP BY 1, 2"
-
-LEADS_COUNT_BY_CNAE_MUNICIPIO = f"""WITH{LEAD_HISTORY}
-SELECT data_referencia, uf, municipio_nome, cnae, count(*) AS leads, count(email) AS com_email,
-       count(telefone) AS com_telefone
-FROM history GROUP BY 1, 2, 3, 4"""
-
-LEAD_CONTACT_COVERAGE = f"""WITH{LEAD_HISTORY}
-SELECT data_referencia, uf, count(*) AS leads, count(email) AS com_email, count(telefone) AS com_telefone,
-       count(*) FILTER (WHERE email IS NOT NULL AND telefone IS NOT NULL) AS com_ambos,
-       CAST(count(*) FILTER (WHERE email IS NOT NULL OR telefone IS NOT NULL) AS DOUBLE) / count(*) AS fracao_contato
-FROM history GROUP BY 1, 2"""
-
-LEADS_MONTH_CHANGES = f"""WITH{LEAD_HISTORY},
-months AS (SELECT m, lag(m) OVER (ORDER BY m) AS p FROM (SELECT DISTINCT data_referencia AS m FROM history))
-SELECT mo.m AS data_referencia, h.cnpj, 'entrada' AS mudanca
-FROM months mo JOIN history h ON h.data_referencia = mo.m
-WHERE mo.p IS NOT NULL AND NOT EXISTS (SELECT 1 FROM history x WHERE x.data_referencia = mo.p AND x.cnpj = h.cnpj)
-UNION ALL
-SELECT mo.m AS data_referencia, h.cnpj, 'saida' AS mudanca
-FROM months mo JOIN history h ON h.data_referencia = mo.p
-WHERE NOT EXISTS (SELECT 1 FROM history x WHERE x.data_referencia = mo.m AND x.cnpj = h.cnpj)"""
-
-_TRACKED = [
-    "razao_social", "nome_fantasia", "municipio_nome", "uf", "cnae",
-    "cnae_descricao", "porte_empresa", "natureza_juridica", "email", "telefone",
-]
-
-LEAD_FIELD_CHANGES = f"""WITH{LEAD_HISTORY},
-months AS (SELECT m, lag(m) OVER (ORDER BY m) AS p FROM (SELECT DISTINCT data_referencia AS m FROM history)),
-pairs AS (
-  SELECT mo.m, cur.cnpj, {", ".join(f"prev.{c} AS a_{c}, cur.{c} AS n_{c}" for c in _TRACKED)}
-  FROM months mo JOIN history cur ON cur.data_referencia = mo.m
-  JOIN history prev ON prev.data_referencia = mo.p AND prev.cnpj = cur.cnpj)
-""" + "\nUNION ALL\n".join(
-    f"SELECT m AS data_referencia, cnpj, '{c}' AS coluna, a_{c} AS valor_anterior, n_{c} AS valor_novo "
-    f"FROM pairs WHERE a_{c} IS DISTINCT FROM n_{c}"
-    for c in _TRACKED
-)
 
-LEAD_BY_CNPJ = f"""WITH{LEAD_HISTORY}
-SELECT {HISTORY_COLUMNS_SQL} FROM history
-WHERE data_referencia = '2024-12' AND cnpj = (SELECT min(cnpj) FROM history WHERE data_referencia = '2024-12')"""
-
-LEAD_HISTORY_BY_CNPJ = f"""WITH{LEAD_HISTORY},
-top AS (SELECT cnpj FROM history WHERE cnpj IS NOT NULL GROUP BY cnpj ORDER BY count(*) DESC, cnpj LIMIT 1)
-SELECT {HISTORY_COLUMNS_SQL} FROM history WHERE cnpj = (SELECT cnpj FROM top)"""
-
-LEADS_BY_UF = f"""WITH{LEAD_HISTORY}
-SELECT {HISTORY_COLUMNS_SQL} FROM history WHERE uf = 'SP' AND data_referencia = '2024-12'
-ORDER BY cnpj LIMIT 100"""
-
-LEADS_BY_CNAE = f"""WITH{LEAD_HISTORY},
-top AS (SELECT cnae FROM history WHERE data_referencia = '2024-12' AND cnae IS NOT NULL
-        GROUP BY cnae ORDER BY count(*) DESC, cnae LIMIT 1)
-SELECT {HISTORY_COLUMNS_SQL} FROM history WHERE cnae = (SELECT cnae FROM top) AND data_referencia = '2024-12'
-ORDER BY cnpj LIMIT 100"""
-
-LEADS_BY_CNAE_MUNICIPIO_UF = f"""WITH{LEAD_HISTORY},
-sp AS (SELECT * FROM history WHERE data_referencia = '2024-12' AND uf = 'SP'),
-top_cnae AS (SELECT cnae FROM sp WHERE cnae IS NOT NULL GROUP BY cnae ORDER BY count(*) DESC, cnae LIMIT 1),
-top_town AS (SELECT municipio_nome FROM sp WHERE municipio_nome IS NOT NULL
-             GROUP BY municipio_nome ORDER BY count(*) DESC, municipio_nome LIMIT 1)
-SELECT {HISTORY_COLUMNS_SQL} FROM history
-WHERE cnae = (SELECT cnae FROM top_cnae) AND municipio_nome = (SELECT municipio_nome FROM top_town)
-  AND uf = 'SP' AND data_referencia = '2024-12'
-ORDER BY cnpj LIMIT 100"""
-
-LEADS_PAGE = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history ORDER BY cnpj, data_referencia LIMIT 100"
-LEADS_PAGE_CAPPED = f"WITH{LEAD_HISTORY} SELECT {HISTORY_COLUMNS_SQL} FROM history ORDER BY cnpj, data_referencia LIMIT 1000"
+
 
 # Listing replies, split into response elements with regular expressions
 # (any namespace prefix), dates read as HTTP dates.
@@ -384,8 +238,6 @@ def reference_queries() -> dict[str, str]:
         "enrich_company": ENRICH_COMPANY,
         "enrich_cnae": ENRICH_CNAE,
         "enrich_municipio": ENRICH_MUNICIPIO,
-        "lead_build": LEAD_BUILD,
-        "lead_build_legacy_swap": LEAD_BUILD_LEGACY_SWAP,
         "dim_cnae_incremental": DIM_CNAE_INCREMENTAL,
         "dim_municipio_incremental": DIM_MUNICIPIO_INCREMENTAL,
         "new_dimension_codes": NEW_DIMENSION_CODES,
@@ -397,19 +249,6 @@ def reference_queries() -> dict[str, str]:
         "duplicate_establishment_keys": DUPLICATE_ESTABLISHMENT_KEYS,
         "status_transitions": STATUS_TRANSITIONS,
         "company_branch_counts": COMPANY_BRANCH_COUNTS,
-        "month_load_report": MONTH_LOAD_REPORT,
-        "leads_count_by_uf_month": LEADS_COUNT_BY_UF_MONTH,
-        "leads_count_by_cnae_municipio": LEADS_COUNT_BY_CNAE_MUNICIPIO,
-        "lead_contact_coverage": LEAD_CONTACT_COVERAGE,
-        "leads_month_changes": LEADS_MONTH_CHANGES,
-        "lead_field_changes": LEAD_FIELD_CHANGES,
-        "lead_by_cnpj": LEAD_BY_CNPJ,
-        "lead_history_by_cnpj": LEAD_HISTORY_BY_CNPJ,
-        "leads_by_uf": LEADS_BY_UF,
-        "leads_by_cnae": LEADS_BY_CNAE,
-        "leads_by_cnae_municipio_uf": LEADS_BY_CNAE_MUNICIPIO_UF,
-        "leads_page": LEADS_PAGE,
-        "leads_page_capped": LEADS_PAGE_CAPPED,
         "listing_entries": LISTING_ENTRIES,
         "month_folders": MONTH_FOLDERS,
         "updated_months": UPDATED_MONTHS,
@@ -418,13 +257,6 @@ def reference_queries() -> dict[str, str]:
         "landed_archives": LANDED_ARCHIVES,
         "delivery_summary": DELIVERY_SUMMARY,
         "refresh_plan": REFRESH_PLAN,
-        "history_backfill": SNAPSHOT_HISTORY,
         "staging_refresh": STAGING_REFRESH,
-        "month_load": MONTH_LOAD,
-        "snapshot_append": SNAPSHOT_APPEND,
-        "reprocess_older_month": REPROCESS_OLDER_MONTH,
-        "snapshot_reload_republished": SNAPSHOT_RELOAD_REPUBLISHED,
-        "load_updated_months": LOAD_UPDATED_MONTHS,
         "scan_companies_legacy_swap": SCAN_COMPANIES_LEGACY_SWAP,
-        "snapshot_stream": SNAPSHOT_STREAM,
     }

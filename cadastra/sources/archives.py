@@ -12,13 +12,14 @@ not a ZIP archive (an empty file, an HTML error page) is reported as
 from __future__ import annotations
 
 import io
+import re
 import shutil
 import uuid
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.schemas import EXPANSION_SCHEMA
@@ -67,7 +68,8 @@ def expand_one(arquivo: str, month: str, source, target: str) -> list[tuple]:
         return [(arquivo, month, None, None, "error")]
     rows: list[tuple] = []
     filesystem, root = _filesystem(target)
-    folder = f"{root.rstrip('/')}/{month}"
+    # Archives of a month may name their members alike, so each has a folder of its own.
+    folder = f"{root.rstrip('/')}/{month}/{arquivo}"
     with archive:
         for info in archive.infolist():
             member = info.filename
@@ -160,20 +162,58 @@ def expand_archive_files(
     return rows.mapInPandas(expand, EXPANSION_SCHEMA)
 
 
+def refused_lines(archives: DataFrame) -> DataFrame:
+    """Lines, and lines that are not valid UTF-8, of the refused members of inline archives."""
+    _ship_with_tasks()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for arquivo, data in zip(batch["nome"], batch["conteudo"]):
+                with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                    for info in archive.infolist():
+                        if not is_unsafe_member(info.filename) or info.is_dir():
+                            continue
+                        lines = invalid = 0
+                        with archive.open(info) as member:
+                            for line in member:
+                                lines += 1
+                                try:
+                                    line.decode("utf-8")
+                                except UnicodeDecodeError:
+                                    invalid += 1
+                        rows.append((arquivo, info.filename, lines, invalid))
+            yield pd.DataFrame(rows, columns=["arquivo", "membro", "linhas", "linhas_invalidas"])
+
+    return archives.select("nome", "conteudo").mapInPandas(count, "arquivo string, membro string, linhas bigint, linhas_invalidas bigint")
+
+
 def bad_archives(outcomes: DataFrame) -> DataFrame:
-    """Archives that could not be expanded at all: ``arquivo, data_referencia, status``."""
-    return outcomes.where(F.col("membro").isNull() & F.col("status").isin("bad_zip", "error")).select(
-        "arquivo", "data_referencia", "status"
-    )
+    """Archives of which all or some members could not be expanded: ``arquivo, data_referencia, status``, one row each."""
+    failed = outcomes.where(F.col("status").isin("bad_zip", "error"))
+    return failed.groupBy("arquivo", "data_referencia").agg(F.min("status").alias("status"))
 
 
 def member_paths(outcomes: DataFrame, target: str) -> DataFrame:
-    """Written members with the relative key ``<month>/<member>`` used to match read rows back."""
+    """Written members with their path below ``target``, which identifies read rows."""
     return outcomes.where(F.col("status") == "ok").select(
-        "arquivo", "data_referencia", "membro", F.concat_ws("/", "data_referencia", "membro").alias("_relativo")
+        "arquivo", "data_referencia", "membro", F.concat_ws("/", "data_referencia", "arquivo", "membro").alias("_relativo")
     )
 
 
+def path_below(target: str) -> Column:
+    """The path of the file that a row was read from, below ``target``, without URL escapes."""
+    root = target.partition("://")[2] or target
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = "/" + root.strip("/").rsplit("/", 1)[-1] + "/"
+    return F.substr(path, F.instr(path, below) + len(below))
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def expansion_summary(outcomes: DataFrame) -> DataFrame:
     """Per month: archives expanded, members written, members refused and archives that failed."""
     archive_failed = F.col("membro").isNull()

@@ -26,7 +26,7 @@ def listing_entries(listings: DataFrame) -> DataFrame:
     path segment of ``href`` (trailing slashes ignored, no URL decoding).  A
     present date that does not parse fails the job; absent values are NULL.
     """
-    parsed = listings.select("listing_id", F.from_xml("xml", MULTISTATUS_SCHEMA, {"ignoreNamespace": "true"}).alias("doc"))
+    parsed = listings.select("listing_id", F.from_xml("xml", MULTISTATUS_SCHEMA, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}).alias("doc"))
     entries = parsed.select("listing_id", F.posexplode("doc.response").alias("pos", "r"))
     props = F.col("r.propstat.prop")
     modified = F.get(F.array_compact(props.getField("getlastmodified")), 0)
@@ -36,6 +36,6 @@ def listing_entries(listings: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         F.col("r.href").alias("href"),
         last_path_segment(F.col("r.href")).alias("nome"),
-        http_date_to_timestamp(modified).alias("last_modified"),
+        http_date_to_timestamp(F.trim(modified)).alias("last_modified"),
         F.trim(length).try_cast("bigint").alias("tamanho"),
     )

@@ -21,25 +21,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def publication_list(df: DataFrame, month: str | None = None) -> list[tuple[str, object]]:
+def publication_list(df: DataFrame, month: str | None = None) -> list[tuple[str, int]]:
     """Distinct (month, publication instant) pairs, sorted; one narrow scan.
 
+    Instants are microseconds since 1970: a Python date and time would depend
+    on the driver's time zone, where an hour may occur twice.
+
     The list has one entry per delivery, so it is safe on the driver and
     turns later month and publication choices into literal filters that
     reach the Parquet scan instead of subplans that scan the table again.
     """
     if month is not None:
         df = df.where(F.col("data_referencia") == F.lit(month))
-    rows = df.select("data_referencia", "publicado_em").distinct().collect()
+    rows = df.select("data_referencia", F.unix_micros("publicado_em")).distinct().collect()
     return sorted((r[0], r[1]) for r in rows if r[0] is not None and r[1] is not None)
 
 
-def _publication_filter(pairs: list[tuple[str, object]]):
+def _publication_filter(pairs: list[tuple[str, int]]):
     if not pairs:
         return F.lit(False)
     cond = None
     for month, instant in pairs:
-        one = (F.col("data_referencia") == F.lit(month)) & (F.col("publicado_em") == F.lit(instant))
+        one = (F.col("data_referencia") == F.lit(month)) & (F.col("publicado_em") == F.timestamp_micros(F.lit(instant)))
         cond = one if cond is None else cond | one
     return cond
 
@@ -51,7 +54,7 @@ def first_publication(df: DataFrame, month: str | None = None, publications: lis
     ``publications`` to reuse one already read) and is applied as a literal
     filter, pushed down to the scan.
     """
-    firsts: dict[str, object] = {}
+    firsts: dict[str, int] = {}
     pairs = publications if publications is not None else publication_list(df, month)
     for m, instant in pairs:
         if month is not None and m != month:

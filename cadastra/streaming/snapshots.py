@@ -78,18 +78,18 @@ def _family_rows(wh: Warehouse, family: str, schema, month: str) -> DataFrame:
 def apply_pending(wh: Warehouse, schemas: dict) -> list[tuple[str, str]]:
     """Apply every landed delivery not yet applied, oldest publication first."""
     log = wh.spark.read.parquet(_log(wh)).where(F.col("familia") == "estabelecimentos")
-    deliveries = sorted({(r["publicado_em"], r["data_referencia"]) for r in log.select("data_referencia", "publicado_em").collect()})
+    deliveries = sorted(map(tuple, log.select(F.unix_micros("publicado_em"), "data_referencia").distinct().collect()))
     done = wh.finished_months(RUN)
     applied = []
-    for pub, month in deliveries:
-        key = f"{month}@{pub.isoformat()}"
+    for micros, month in deliveries:
+        key, published = f"{month}@{micros}", F.timestamp_micros(F.lit(micros))
         if key in done:
             continue
         month_seen = any(k.startswith(f"{month}@") for k in done)
         rows = _family_rows(wh, "estabelecimentos", schemas["estabelecimentos"], month).where(
-            F.col("publicado_em") == F.lit(pub)
+            F.col("publicado_em") == published
         )
-        emp = _family_rows(wh, "empresas", schemas["empresas"], month).where(F.col("publicado_em") <= F.lit(pub))
+        emp = _family_rows(wh, "empresas", schemas["empresas"], month).where(F.col("publicado_em") <= published)
         latest = emp.select(F.max("publicado_em")).scalar()
         emp = emp.where(F.col("publicado_em") == latest)
         cn = _family_rows(wh, "cnaes", schemas["cnaes"], month)

@@ -41,7 +41,7 @@ def test_expansion_outcomes_and_files(spark, scratch):
     assert rows[("page.zip", None)] == (None, "bad_zip")
     assert rows[("empty.zip", None)] == (None, "bad_zip")
     for name, data in GOOD.items():
-        with open(os.path.join(target, "2025-01", name), "rb") as f:
+        with open(os.path.join(target, "2025-01", "good.zip", name), "rb") as f:
             assert f.read() == data
     assert not os.path.exists(os.path.join(scratch, "fora.txt"))
     assert not os.path.exists(os.path.join(target, "fora.txt"))
@@ -76,3 +76,31 @@ def test_file_based_expansion_matches_inline(spark, scratch):
     by_path = sorted(map(tuple, expand_archive_files(files, os.path.join(scratch, "a"), partitions=2).collect()))
     inline = sorted(map(tuple, expand_archive_rows(_archives(spark), os.path.join(scratch, "b"), partitions=2).collect()))
     assert by_path == inline
+
+
+def test_members_of_the_same_name_stay_apart(spark, scratch):
+    # Made-up names that test escapes in paths.
+    names = ["T.CNAECSV", "sub/T.CNAECSV", "a b%20+[1].CNAECSV"]
+    rows = [(f"{a}.zip", "2025-01", _zip({n: f'"{a}{i}";"x"\n'.encode() for i, n in enumerate(names)})) for a in "AB"]
+    target = os.path.join(scratch, "alvo")
+    outcomes = ingest.expand(spark, spark.createDataFrame(rows, "nome string, data_referencia string, conteudo binary"), target)
+    read = ingest.family_records(ingest.read_members(spark, outcomes, target, "cnaes"), "cnaes")
+    got = sorted((r.arquivo, r.membro, r.codigo) for r in read.collect())
+    assert got == sorted((f"{a}.zip", n, f"{a}{i}") for a in "AB" for i, n in enumerate(names))
+
+
+def test_a_damaged_member_fails_its_archive_once(spark, scratch):
+    from cadastra.operators.manifest import failed_needed_archives
+    from cadastra.sources.archives import bad_archives
+
+    # Deliberately corrupted for the test: a byte inside a stored member is changed.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("A.ESTABELE", b'"1";"um"\n')
+        z.writestr("B.ESTABELE", b'"2";"dois"\n')
+    data = buf.getvalue().replace(b"um", b"xx").replace(b"dois", b"yyyy")
+    archives = spark.createDataFrame([("Estabelecimentos1.zip", "2025-01", data)], "nome string, data_referencia string, conteudo binary")
+    outcomes = ingest.expand(spark, archives, os.path.join(scratch, "alvo"))
+    want = [("Estabelecimentos1.zip", "2025-01", "error")]
+    assert [tuple(r) for r in bad_archives(outcomes).collect()] == want
+    assert [tuple(r) for r in failed_needed_archives(outcomes).collect()] == want
