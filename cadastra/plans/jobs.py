@@ -40,6 +40,7 @@ from cadastra.plans.warehouse import Warehouse
 from cadastra.schemas import ESTABLISHMENT_KEY, EXPANSION_SCHEMA, STAGED_ESTABLISHMENT_COLUMNS
 from cadastra.session import new_run_dir
 from cadastra.sources.archives import bad_archives as _bad_archives
+from cadastra.sources.csv_families import FAMILIES
 from cadastra.sources.listings import listing_entries as _listing_entries
 from cadastra.sources.registry import first_publication, later_publications, read_table
 
@@ -392,9 +393,9 @@ def refresh_plan(spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, d
 
 
 def expand_landed(
-    spark: SparkSession, sf_dir: str, label: str, months: list[str] | None = None, target: str | None = None
+    spark: SparkSession, sf_dir: str, label: str, months: list[str] | None = None, target: str | None = None, suffix: str = ""
 ) -> tuple[str, DataFrame]:
-    """Expand the landed archives (of ``months``) under ``target`` (default: a new run folder).
+    """Expand the landed archives (of ``months``) under ``target`` (default: a new run folder), or members ending in ``suffix``.
 
     Returns the target folder and the outcome rows.
     """
@@ -402,7 +403,7 @@ def expand_landed(
     if months is not None:
         archives = archives.where(F.col(MONTH).isin(months))
     target = target or new_run_dir(spark, label)
-    return target, ingest.expand(spark, archives, target)
+    return target, ingest.expand(spark, archives, target, suffix=suffix)
 
 
 def expand_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -439,9 +440,10 @@ def encoding_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, sf_dir: str, family: str) -> DataFrame:
-    target, outcomes = expand_landed(spark, sf_dir, f"scan-{family}")
-    parsed = ingest.read_members(spark, outcomes, target, family)
-    return ingest.parse_once(parsed, os.path.join(target, "_lidos", family))
+    target, outcomes = expand_landed(spark, sf_dir, f"scan-{family}", suffix=FAMILIES[family].suffix)
+    parsed = ingest.parse_once(ingest.read_members(spark, outcomes, target, family), os.path.join(target, "_lidos", family))
+    ingest.log_rejects(parsed)
+    return parsed
 
 
 def scan_establishments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -609,6 +611,7 @@ def ingest_month(
     rows are insert-only, so a partly loaded month cannot be repaired later.
     """
     target, outcomes = expand_landed(spark, sf_dir, f"ingest-{month}", [month], target)
+    ingest.log_failures(outcomes)
     failed = [tuple(r) for r in manifest.failed_needed_archives(outcomes).where(F.col(MONTH) == month).collect()]
     if failed and not allow_partial:
         raise pipeline.IncompleteDeliveryError(f"month {month}: needed archives could not be expanded: {failed}")
@@ -624,7 +627,10 @@ def ingest_month(
         observed.write.mode("overwrite").parquet(path)
         counts[family] = seen.get
         log.info("month %s, %s: %s", month, family, counts[family])
-        kept[family] = spark.read.parquet(path).where(F.col("_bad").isNull())
+        parsed = spark.read.parquet(path)
+        if counts[family]["rejeitados"]:
+            ingest.log_rejects(parsed)
+        kept[family] = parsed.where(F.col("_bad").isNull())
     est = kept["estabelecimentos"]
     emp = kept["empresas"]
     cn = kept["cnaes"].select("codigo", "descricao")

@@ -57,8 +57,8 @@ def is_unsafe_member(name: str) -> bool:
     return any(part == ".." for part in name.replace("\\", "/").split("/"))
 
 
-def expand_one(arquivo: str, month: str, source, target: str) -> list[tuple]:
-    """Expand one archive (bytes or a seekable file) and return its outcome rows."""
+def expand_one(arquivo: str, month: str, source, target: str, suffix: str = "") -> list[tuple]:
+    """Expand one archive (bytes or a seekable file), or its members ending in ``suffix``; return the outcome rows."""
     try:
         handle = io.BytesIO(source) if isinstance(source, (bytes, bytearray, memoryview)) else source
         archive = zipfile.ZipFile(handle)
@@ -73,6 +73,8 @@ def expand_one(arquivo: str, month: str, source, target: str) -> list[tuple]:
     with archive:
         for info in archive.infolist():
             member = info.filename
+            if not member.upper().endswith(suffix):
+                continue
             if is_unsafe_member(member):
                 rows.append((arquivo, month, member, int(info.file_size), "refused"))
                 continue
@@ -113,6 +115,7 @@ def expand_archive_rows(
     name: str = "nome",
     month: str = "data_referencia",
     content: str = "conteudo",
+    suffix: str = "",
 ) -> DataFrame:
     """Lazy outcome rows for archives held inline as binary (``nome, data_referencia, conteudo``).
 
@@ -123,13 +126,13 @@ def expand_archive_rows(
     _ship_with_tasks()
     rows = archives.select(F.col(name).alias("_nome"), F.col(month).alias("_mes"), F.col(content).alias("_conteudo"))
     if partitions:
-        rows = rows.repartition(partitions, "_nome")
+        rows = rows.repartition(partitions)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[tuple] = []
             for arquivo, mes, data in zip(batch["_nome"], batch["_mes"], batch["_conteudo"]):
-                out.extend(expand_one(arquivo, mes, data if data is not None else b"", target))
+                out.extend(expand_one(arquivo, mes, data if data is not None else b"", target, suffix))
             yield _outcome_frame(out)
 
     return rows.mapInPandas(expand, EXPANSION_SCHEMA)
