@@ -670,13 +670,13 @@ def monthly_refresh(
 
 
 def snapshot_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the registry tables into a new warehouse until idle; return the history."""
+    """Land the registry tables as streams until idle, load every delivery once; return the history."""
     from cadastra.streaming.archives import run_until_idle
-    from cadastra.streaming.snapshots import start_snapshot_stream
+    from cadastra.streaming.snapshots import apply_landed, start_landing_stream
 
     wh = Warehouse(spark, new_run_dir(spark, "snapshot_stream"))
-    query = start_snapshot_stream(spark, sf_dir, wh, os.path.join(wh.root, "_checkpoint"))
-    run_until_idle(query)
+    run_until_idle(start_landing_stream(spark, sf_dir, wh, os.path.join(wh.root, "_checkpoint")))
+    apply_landed(wh, sf_dir)
     return wh.read("leads")
 
 

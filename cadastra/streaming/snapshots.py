@@ -1,11 +1,13 @@
 """Keep the snapshot history current as deliveries arrive.
 
 The four registry tables are read as streams and unioned by name into one
-wide stream (columns a family lacks are NULL) tagged with the family.  Each micro-batch first lands
-its rows in an inbox inside the warehouse (one folder per batch id,
-partitioned by family and month, overwritten on replay) and notes the
-deliveries it carried in a small log; then every delivery not yet applied
-is loaded, in publication order, as a month load:
+wide stream (columns a family lacks are NULL) tagged with the family.  The
+stream only lands rows in an inbox inside the warehouse: one folder per batch
+id, partitioned by family and month and overwritten on replay, with a small log
+of the deliveries that each batch carried.
+
+``apply_landed`` then loads the landed deliveries in publication order, each as
+a month load:
 
 * a delivery is one (month, publication) of establishment rows;
 * its companies are the month's company rows of the latest publication at
@@ -13,13 +15,18 @@ is loaded, in publication order, as a month load:
   month's company delivery);
 * the lookups are loaded only with a month's first publication.
 
-Each applied delivery is recorded in the warehouse, so a restart (or a
-replayed batch) never applies a delivery twice, and month loads are
-idempotent anyway.
+A delivery may arrive in many files and batches, and stored history rows are
+never updated.  So nothing in the stream itself says that a delivery is whole:
+the caller does, by calling ``apply_landed`` for the publications that have
+arrived in full.  Each applied delivery is recorded with the last batch that
+brought rows for it.  A restart does not apply it twice; if rows arrive for it
+later after all, the next call applies it again, which adds the leads not yet
+stored.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +34,7 @@ from pyspark.sql import functions as F
 
 from cadastra.plans import pipeline
 from cadastra.plans.warehouse import Warehouse
+from cadastra.sources.registry import read_table
 from cadastra.streaming.sources import read_stream
 
 FAMILIES = ("estabelecimentos", "empresas", "cnaes", "municipios")
@@ -75,50 +83,68 @@ def _family_rows(wh: Warehouse, family: str, schema, month: str) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def apply_pending(wh: Warehouse, schemas: dict) -> list[tuple[str, str]]:
-    """Apply every landed delivery not yet applied, oldest publication first."""
-    log = wh.spark.read.parquet(_log(wh)).where(F.col("familia") == "estabelecimentos")
-    deliveries = sorted(map(tuple, log.select(F.unix_micros("publicado_em"), "data_referencia").distinct().collect()))
+def apply_landed(wh: Warehouse, folder: str, until: dt.datetime | None = None) -> list[str]:
+    """Load the landed deliveries published at or before ``until`` (default: all) that are not loaded yet.
+
+    ``folder`` holds the registry tables, for their schemas.  Returns the
+    months loaded, in order; a month published twice is listed twice.
+    """
+    schemas = {f: read_table(wh.spark, folder, f).schema for f in FAMILIES}
+    log = wh.spark.read.parquet(_log(wh))
+    if until is not None:
+        log = log.where(F.col("publicado_em").isNull() | (F.col("publicado_em") <= F.lit(until)))
+    landed = [
+        tuple(r)
+        for r in log.groupBy("familia", F.col("data_referencia").cast("string"), F.unix_micros("publicado_em"))
+        .agg(F.max("lote"))
+        .collect()
+    ]
+    deliveries = sorted((micros, month) for family, month, micros, _ in landed if family == "estabelecimentos")
     done = wh.finished_months(RUN)
-    applied = []
+    applied: list[str] = []
     for micros, month in deliveries:
-        key, published = f"{month}@{micros}", F.timestamp_micros(F.lit(micros))
+        first = micros == min(m for m, other in deliveries if other == month)
+        batches = [
+            batch
+            for family, other, published, batch in landed
+            if other == month
+            and (
+                published == micros
+                if family == "estabelecimentos"
+                else published <= micros
+                if family == "empresas"
+                else first
+            )
+        ]
+        key, published = f"{month}@{micros}@{max(batches)}", F.timestamp_micros(F.lit(micros))
         if key in done:
             continue
-        month_seen = any(k.startswith(f"{month}@") for k in done)
-        rows = _family_rows(wh, "estabelecimentos", schemas["estabelecimentos"], month).where(
-            F.col("publicado_em") == published
-        )
-        emp = _family_rows(wh, "empresas", schemas["empresas"], month).where(F.col("publicado_em") <= published)
-        latest = emp.select(F.max("publicado_em")).scalar()
-        emp = emp.where(F.col("publicado_em") == latest)
-        cn = _family_rows(wh, "cnaes", schemas["cnaes"], month)
-        mu = _family_rows(wh, "municipios", schemas["municipios"], month)
+        rows = {f: _family_rows(wh, f, schemas[f], month) for f in FAMILIES}
+        companies = rows["empresas"].where(F.col("publicado_em") <= published)
+        latest = companies.select(F.max("publicado_em")).scalar()
         pipeline.month_load(
-            wh, rows, emp, cn, mu, month, load_lookup_rows=not month_seen, allow_empty_companies=month_seen
+            wh,
+            rows["estabelecimentos"].where(F.col("publicado_em") == published),
+            companies.where(F.col("publicado_em") == latest),
+            rows["cnaes"],
+            rows["municipios"],
+            month,
+            load_lookup_rows=first,
+            allow_empty_companies=not first,
         )
         wh.mark_finished(key, RUN)
-        done.add(key)
-        applied.append((month, key))
+        applied.append(month)
     return applied
 
 
-def start_snapshot_stream(
+def start_landing_stream(
     spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, max_files_per_trigger: int | None = None
 ):
-    """Start the snapshot stream over the registry tables in ``folder``; returns the ``StreamingQuery``."""
-    from cadastra.sources.registry import read_table
-
+    """Start landing the registry tables in ``folder`` as they grow; returns the ``StreamingQuery``."""
     wh.setup()
-    schemas = {f: read_table(spark, folder, f).schema for f in FAMILIES}
-
-    def land_and_apply(batch: DataFrame, batch_id: int) -> None:
-        land(wh, batch, batch_id)
-        apply_pending(wh, schemas)
-
     return (
         delivery_stream(spark, folder, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(land_and_apply)
+        .foreachBatch(lambda batch, batch_id: land(wh, batch, batch_id))
         .start()
     )

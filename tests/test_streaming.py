@@ -51,32 +51,37 @@ def test_archive_stream_survives_restart(spark, scratch):
     assert len(got) == len(set(got))
 
 
-def test_snapshot_stream_restart_applies_each_delivery_once(spark, small, scratch):
+def test_deliveries_in_many_files_and_any_order_give_the_batch_history(spark, small, scratch):
     from pyspark.sql import functions as F
 
     from cadastra.operators.history import lead_history
     from cadastra.plans.warehouse import Warehouse
     from cadastra.sources.registry import read_table
-    from cadastra.streaming.snapshots import start_snapshot_stream
+    from cadastra.streaming.snapshots import apply_landed, start_landing_stream
 
     landing = os.path.join(scratch, "registro")
-    tables = {n: read_table(spark, small, n) for n in ("estabelecimentos", "empresas", "cnaes", "municipios")}
-
-    def land(months):
-        for name, df in tables.items():
-            part = df.where(F.col("data_referencia").isin(months))
-            part.coalesce(1).write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
-
+    months = ["2024-07", "2024-08", "2024-10"]
+    names = ("estabelecimentos", "empresas", "cnaes", "municipios")
+    tables = {n: read_table(spark, small, n).where(F.col("data_referencia").isin(months)) for n in names}
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
-    checkpoint = os.path.join(scratch, "ck")
-    land(["2024-07", "2024-08"])
-    run_until_idle(start_snapshot_stream(spark, landing, wh, checkpoint))
-    land(["2024-09", "2024-10", "2024-11", "2024-12"])
-    run_until_idle(start_snapshot_stream(spark, landing, wh, checkpoint))
-    run_until_idle(start_snapshot_stream(spark, landing, wh, checkpoint))
+
+    def land(part, chosen):
+        for name in names:
+            df = tables[name].where(F.col("data_referencia").isin(chosen))
+            half = F.pmod(F.xxhash64(*df.columns), F.lit(2)) == (part + names.index(name)) % 2
+            df.where(half).repartition(2).write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
+        run_until_idle(start_landing_stream(spark, landing, wh, os.path.join(scratch, "ck"), 1))
+
+    land(1, ["2024-08", "2024-10"])
+    land(0, ["2024-07"])
+    land(1, ["2024-07"])
+    july = tables["estabelecimentos"].where("data_referencia = '2024-07'").select(F.max("publicado_em")).scalar()
+    assert apply_landed(wh, landing, july) == ["2024-07"]
+    land(0, ["2024-08", "2024-10"])
+    assert apply_landed(wh, landing) == ["2024-08", "2024-10", "2024-10"]
+    assert apply_landed(wh, landing) == []
     got = wh.read("leads")
     assert got.groupBy("cnpj", "data_referencia").count().where("count > 1").count() == 0
     backfill = lead_history(*tables.values())
     assert backfill.exceptAll(got).count() == 0
-    extra = got.exceptAll(backfill).collect()
-    assert {r.data_referencia for r in extra} <= {"2024-10"}
+    assert {r.data_referencia for r in got.exceptAll(backfill).collect()} <= {"2024-10"}
