@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions.columns import cnpj_is
-from cadastra.operators.common import materialize, stop_at_first_bad
+from cadastra.operators.common import materialize
 from cadastra.operators.dimensions import dimension_violations, first_seen
 from cadastra.operators.leads import (
     MONTH,
@@ -30,26 +30,29 @@ from cadastra.operators.leads import (
     consolidate,
     enrich_cnae,
     enrich_municipio,
-    lead_key_flags,
+    lead_months,
     stage_companies,
     stage_establishments,
 )
 from cadastra.schemas import HISTORY_COLUMNS
-from cadastra.sources.registry import first_publication, months_list, publication_list
+from cadastra.sources.registry import first_publication, publication_list
 
 
-def month_violations(
-    establishments: DataFrame, cnaes: DataFrame, municipios: DataFrame, months: list[str] | None = None
-) -> DataFrame:
-    """Months (``data_referencia``) whose load would break a lead or lookup key."""
-    est = first_publication(establishments)
-    months = months if months is not None else months_list(est)
-    lead_bad = lead_key_flags(active_rows(est)).where("_bad").select(MONTH)
-    return (
-        lead_bad.unionByName(dimension_violations(cnaes, months).select(MONTH))
-        .unionByName(dimension_violations(municipios, months).select(MONTH))
-        .distinct()
-    )
+def history_months(
+    establishments: DataFrame, cnaes: DataFrame, municipios: DataFrame, until: str | None = None
+) -> tuple[list[str], str | None]:
+    """The months that the history holds (up to ``until``), and the one whose broken keys stop the loads.
+
+    Reads only id columns, with one short row a month coming back.
+    """
+    publications = [(m, p) for m, p in publication_list(establishments) if until is None or m <= until]
+    leads = lead_months(active_rows(first_publication(establishments, publications=publications)))
+    broken = [month for month, sound in leads.items() if not sound]
+    months = sorted({m for m, _ in publications})
+    for lookup in (cnaes, municipios):
+        broken += [r[0] for r in dimension_violations(lookup, months).select(MONTH).distinct().collect()]
+    stop = min(broken, default=None)
+    return sorted(m for m in leads if stop is None or m < stop), stop
 
 
 def lead_history(
@@ -59,31 +62,29 @@ def lead_history(
     municipios: DataFrame,
     legacy_swap: bool = False,
     cnpj: str | None = None,
+    until: str | None = None,
+    months: list[str] | None = None,
 ) -> DataFrame:
     """The snapshot history a month-by-month load from empty would leave.
 
     Output: the 11 lead columns and ``data_referencia``; one row per
-    (cnpj, month), for every staged month before the first one that fails its
-    key checks.  With ``cnpj``, only that establishment's rows are built;
-    key checks still read every row, so the months kept are the same.
+    (cnpj, month), for every staged month (up to ``until``) before the first
+    one that fails its key checks.  With ``cnpj``, only that establishment's
+    rows are built; key checks still read every row, so the months kept are the
+    same.  ``months`` are those of ``history_months``, if known already.
     """
+    if months is None:
+        months, _ = history_months(establishments, cnaes, municipios, until)
     pubs = publication_list(establishments)
-    est = first_publication(establishments, publications=pubs)
-    emp = first_publication(companies)
-    months = sorted({m for m, _ in pubs})
-    dim_cnae = materialize(first_seen(cnaes, "descricao", months, stop_at_violation=False))
-    dim_municipio = materialize(first_seen(municipios, "nome", months, stop_at_violation=False))
+    loaded = [m for m in sorted({m for m, _ in pubs}) if months and m <= months[-1]]
+    est = first_publication(establishments, publications=[(m, p) for m, p in pubs if m in months])
+    emp = first_publication(companies).where(F.col(MONTH).isin(months))
+    dim_cnae = materialize(first_seen(cnaes, "descricao", loaded, stop_at_violation=False))
+    dim_municipio = materialize(first_seen(municipios, "nome", loaded, stop_at_violation=False))
     rows = active_rows(stage_establishments(est))
     if cnpj is not None:
         rows = rows.where(cnpj_is(cnpj))
-    rows = enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio)
-    grouped = consolidate(rows)
-    flags = (
-        lead_key_flags(active_rows(est)).select(MONTH, "_bad")
-        .unionByName(dimension_violations(cnaes, months).select(MONTH, F.lit(True).alias("_bad")))
-        .unionByName(dimension_violations(municipios, months).select(MONTH, F.lit(True).alias("_bad")))
-    )
-    grouped = stop_at_first_bad(grouped, flags)
+    grouped = consolidate(enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio))
     summary = _company_summary(stage_companies(emp, legacy_swap), True)
     return grouped.join(summary, [MONTH, "cnpj_basico"], "left").select(*HISTORY_COLUMNS)
 

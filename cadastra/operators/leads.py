@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.columns import active, cnpj, phone
 from cadastra.operators.common import bounded_broadcast
-from cadastra.schemas import HISTORY_COLUMNS, LEAD_COLUMNS, STAGED_COMPANY_COLUMNS, STAGED_ESTABLISHMENT_COLUMNS
+from cadastra.schemas import (
+    ESTABLISHMENT_KEY,
+    HISTORY_COLUMNS,
+    LEAD_COLUMNS,
+    STAGED_COMPANY_COLUMNS,
+    STAGED_ESTABLISHMENT_COLUMNS,
+)
 
 MONTH = "data_referencia"
 
@@ -126,20 +132,32 @@ def consolidate(rows: DataFrame) -> DataFrame:
     )
 
 
-def lead_key_flags(rows: DataFrame) -> DataFrame:
-    """Per (month, cnpj) of active rows: ``_bad`` when the cnpj is NULL or made by two or more id triples.
+def lead_months(rows: DataFrame) -> dict[str, bool]:
+    """The months of active rows, each with whether its lead keys are sound.
 
-    A narrow aggregation over the key columns only; two triples are detected
-    by comparing the smallest and largest triple, without a distinct count.
+    A key is broken when a cnpj is NULL or made by two different id triples.
+    The latter needs a triple whose parts have unusual lengths, so one pass
+    without a shuffle settles the usual month, and otherwise only the ids that
+    such triples make are compared.
     """
-    keys = ([MONTH] if MONTH in rows.columns else [])
-    triple = F.struct("cnpj_basico", "cnpj_ordem", "cnpj_dv")
-    return (
-        rows.select(*keys, "cnpj_basico", "cnpj_ordem", "cnpj_dv")
-        .groupBy(*keys, cnpj().alias("cnpj"))
-        .agg(F.count(F.lit(1)).alias("linhas"), (F.min(triple) != F.max(triple)).alias("_dup"))
-        .withColumn("_bad", F.col("cnpj").isNull() | F.col("_dup"))
-    )
+    parts = dict(zip(ESTABLISHMENT_KEY, (8, 4, 2), strict=True))
+    unusual = F.lit(False)
+    for part, length in parts.items():
+        unusual |= F.length(part) != length
+    seen = rows.groupBy(MONTH).agg(F.bool_or(cnpj().isNull()), F.bool_or(unusual)).collect()
+    sound = {month: not missing for month, missing, _ in seen}
+    doubtful = [month for month, _, odd in seen if odd]
+    if doubtful:
+        keys = rows.where(F.col(MONTH).isin(doubtful)).select(MONTH, *parts, cnpj().alias("cnpj"))
+        triple = F.struct(*parts)
+        ambiguous = (
+            keys.join(bounded_broadcast(keys.where(unusual).select(MONTH, "cnpj").distinct()), [MONTH, "cnpj"], "left_semi")
+            .groupBy(MONTH, "cnpj")
+            .agg((F.min(triple) != F.max(triple)).alias("_dup"))
+            .where("_dup")
+        )
+        sound |= {r[0]: False for r in ambiguous.select(MONTH).distinct().collect()}
+    return sound
 
 
 def build_leads(
@@ -155,7 +173,7 @@ def build_leads(
     once (inputs carrying ``data_referencia``; lookups may then carry
     ``desde`` and are applied as of each month).  The output has the lead
     columns, plus ``data_referencia`` when the input had it.  Keys are not
-    checked here: loaders validate them before writing (``lead_key_flags``).
+    checked here: loaders validate them before writing (``lead_months``).
     """
     with_month = MONTH in establishments.columns
     rows = active_rows(stage_establishments(establishments))

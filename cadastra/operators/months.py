@@ -21,3 +21,11 @@ def month_sequence(df: DataFrame) -> DataFrame:
         .coalesce(1)
         .select(MONTH, F.lag(MONTH).over(w).alias("anterior"), F.lead(MONTH).over(w).alias("seguinte"))
     )
+
+
+def sequence_of(df: DataFrame, months: list[str] | None) -> DataFrame:
+    """``month_sequence`` of ``df``, from its distinct ``months`` if they are known already."""
+    if months is None:
+        return month_sequence(df)
+    rows = list(zip(months, [None, *months], [*months[1:], None]))
+    return df.sparkSession.createDataFrame(rows, f"{MONTH} string, anterior string, seguinte string")

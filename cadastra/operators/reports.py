@@ -14,24 +14,13 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.columns import active
 from cadastra.operators.common import bounded_broadcast, null_safe_differs
-from cadastra.operators.months import month_sequence
-from cadastra.schemas import ESTABLISHMENT_FIELDS, ESTABLISHMENT_KEY
+from cadastra.operators.months import month_sequence, sequence_of
+from cadastra.schemas import ESTABLISHMENT_FIELDS, ESTABLISHMENT_KEY, LEAD_COLUMNS
 
 MONTH = "data_referencia"
 
 # Lead attributes compared between consecutive snapshots, in table order.
-TRACKED_LEAD_COLUMNS = [
-    "razao_social",
-    "nome_fantasia",
-    "municipio_nome",
-    "uf",
-    "cnae",
-    "cnae_descricao",
-    "porte_empresa",
-    "natureza_juridica",
-    "email",
-    "telefone",
-]
+TRACKED_LEAD_COLUMNS = [c for c in LEAD_COLUMNS if c != "cnpj"]
 
 
 def count_if(cond) -> F.Column:
@@ -73,40 +62,37 @@ def contact_coverage(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_neighbours(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Attach each row's previous and next month present for the same key, and the calendar neighbours."""
-    seq = F.broadcast(month_sequence(rows))
-    w = Window.partitionBy(*key).orderBy(MONTH)
-    return rows.join(seq, MONTH).select(
-        "*",
-        F.lag(MONTH).over(w).alias("_mes_antes"),
-        F.lead(MONTH).over(w).alias("_mes_depois"),
-    )
-
-
-def membership_changes(history: DataFrame) -> DataFrame:
+def membership_changes(history: DataFrame, months: list[str] | None = None) -> DataFrame:
     """cnpjs that enter or leave the history between consecutive months.
 
     For month M after the earliest and P the month before it: 'entrada' when
-    the cnpj is only in M, 'saida' when only in P.
+    the cnpj is only in M, 'saida' when only in P.  ``months`` are the
+    history's months in order, if known.
     """
-    rows = _with_neighbours(history.select(MONTH, "cnpj"), ["cnpj"])
-    entered = rows.where(F.col("anterior").isNotNull() & null_safe_differs(F.col("_mes_antes"), F.col("anterior"))).select(
-        MONTH, "cnpj", F.lit("entrada").alias("mudanca")
+    w = Window.partitionBy("cnpj").orderBy(MONTH)
+    rows = history.select(MONTH, "cnpj").join(F.broadcast(sequence_of(history, months)), MONTH)
+    entered = F.col("anterior").isNotNull() & null_safe_differs(F.lag(MONTH).over(w), F.col("anterior"))
+    left = F.col("seguinte").isNotNull() & null_safe_differs(F.lead(MONTH).over(w), F.col("seguinte"))
+    changes = F.array(
+        F.when(entered, F.struct(F.col(MONTH).alias("mes"), F.lit("entrada").alias("mudanca"))),
+        F.when(left, F.struct(F.col("seguinte").alias("mes"), F.lit("saida").alias("mudanca"))),
     )
-    left = rows.where(F.col("seguinte").isNotNull() & null_safe_differs(F.col("_mes_depois"), F.col("seguinte"))).select(
-        F.col("seguinte").alias(MONTH), "cnpj", F.lit("saida").alias("mudanca")
+    return (
+        rows.select("cnpj", changes.alias("_mudancas"))
+        .select("cnpj", F.explode(F.array_compact("_mudancas")).alias("m"))
+        .select(F.col("m.mes").alias(MONTH), "cnpj", "m.mudanca")
     )
-    return entered.unionByName(left)
 
 
-def field_changes(history: DataFrame, columns: list[str] = TRACKED_LEAD_COLUMNS) -> DataFrame:
+def field_changes(
+    history: DataFrame, columns: list[str] = TRACKED_LEAD_COLUMNS, months: list[str] | None = None
+) -> DataFrame:
     """Attributes that changed for cnpjs present in two consecutive months.
 
     One row per (month, cnpj, column) with the earlier and the new value;
     NULL equals NULL and differs from any string.
     """
-    seq = F.broadcast(month_sequence(history))
+    seq = F.broadcast(sequence_of(history, months))
     w = Window.partitionBy("cnpj").orderBy(MONTH)
     rows = history.select(MONTH, "cnpj", *columns).join(seq, MONTH)
     rows = rows.select(
@@ -153,8 +139,14 @@ def orphan_establishments(establishments: DataFrame, companies: DataFrame) -> Da
 
 
 def duplicate_keys(establishments: DataFrame) -> DataFrame:
-    """Ids delivered more than once in a month: row count and distinct versions (NULLs equal)."""
-    versions = establishments.groupBy(MONTH, *ESTABLISHMENT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    """Ids delivered more than once in a month: row count and distinct versions (NULLs equal).
+
+    A version is known by the SHA-256 of its fields, so the shuffle carries ids
+    and digests instead of whole rows.
+    """
+    others = [c for c in ESTABLISHMENT_FIELDS if c not in ESTABLISHMENT_KEY]
+    version = F.unhex(F.sha2(F.to_json(F.struct(*others)), 256))
+    versions = establishments.groupBy(MONTH, *ESTABLISHMENT_KEY, version.alias("_versao")).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy(MONTH, *ESTABLISHMENT_KEY)
         .agg(F.sum("n").cast("bigint").alias("linhas"), F.count(F.lit(1)).alias("versoes"))

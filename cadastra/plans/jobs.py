@@ -25,7 +25,7 @@ from cadastra.operators.dimensions import (
     new_codes,
 )
 from cadastra.operators.common import materialize
-from cadastra.operators.history import lead_history, month_leads
+from cadastra.operators.history import history_months, lead_history, month_leads
 from cadastra.operators.leads import (
     MONTH,
     active_rows,
@@ -61,10 +61,15 @@ def _tables(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, sf_dir, n) for n in names]
 
 
-def history(spark: SparkSession, sf_dir: str, cnpj: str | None = None) -> DataFrame:
-    """The snapshot history a month-by-month backfill of the staged deliveries leaves (of one ``cnpj``)."""
-    est, emp, cn, mu = _tables(spark, sf_dir, "estabelecimentos", "empresas", "cnaes", "municipios")
-    return lead_history(est, emp, cn, mu, cnpj=cnpj)
+def history(spark: SparkSession, sf_dir: str, cnpj: str | None = None, until: str | None = None) -> DataFrame:
+    """The snapshot history a month-by-month backfill of the staged deliveries leaves (of one ``cnpj``, up to a month)."""
+    return lead_history(*_registry(spark, sf_dir), cnpj=cnpj, until=until)
+
+
+def _history_and_months(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
+    est, emp, cn, mu = _registry(spark, sf_dir)
+    months, _ = history_months(est, cn, mu)
+    return lead_history(est, emp, cn, mu, months=months), months
 
 
 # ------------------------------------------------------------------ lead build
@@ -245,12 +250,13 @@ def lead_contact_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def leads_month_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """cnpjs entering or leaving the leads between consecutive months."""
-    return reports.membership_changes(history(spark, sf_dir))
+    return reports.membership_changes(*_history_and_months(spark, sf_dir))
 
 
 def lead_field_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attribute changes of leads present in consecutive months."""
-    return reports.field_changes(history(spark, sf_dir))
+    leads, months = _history_and_months(spark, sf_dir)
+    return reports.field_changes(leads, months=months)
 
 
 def approx_distinct_companies_by_uf(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -269,8 +275,8 @@ def lead_sample_by_uf(spark: SparkSession, sf_dir: str, fraction: float = SAMPLE
 def lead_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = None, month: str = LATEST_MONTH) -> DataFrame:
     """The lead of one cnpj in one month (default: the month's smallest cnpj)."""
     if cnpj is not None:
-        return search.get_lead(history(spark, sf_dir, cnpj), cnpj, month)
-    h = materialize(history(spark, sf_dir).where(F.col(MONTH) == month))
+        return search.get_lead(history(spark, sf_dir, cnpj, month), cnpj, month)
+    h = materialize(history(spark, sf_dir, until=month).where(F.col(MONTH) == month))
     return search.get_lead(h, h.select(F.min("cnpj")).scalar(), month)
 
 
@@ -287,7 +293,7 @@ def leads_by_uf(
     after: str | None = None,
 ) -> DataFrame:
     """A page of a month's leads in one state."""
-    return search.by_uf(history(spark, sf_dir), uf, month, limit, offset, after)
+    return search.by_uf(history(spark, sf_dir, until=month), uf, month, limit, offset, after)
 
 
 def leads_by_cnae(
@@ -295,7 +301,7 @@ def leads_by_cnae(
     offset: int = 0, after: str | None = None,
 ) -> DataFrame:
     """A page of a month's leads with one activity (default: the month's most common)."""
-    h = history(spark, sf_dir)
+    h = history(spark, sf_dir, until=month)
     if cnae is None:
         h = materialize(h.where(F.col(MONTH) == month))
         cnae = search.most_frequent(h, "cnae")
@@ -318,7 +324,7 @@ def leads_by_cnae_municipio_uf(
     Defaults: the most common activity among the state's leads that month,
     and the most common town name among those same leads.
     """
-    h = history(spark, sf_dir)
+    h = history(spark, sf_dir, until=month)
     if cnae is None or municipio is None:
         h = materialize(h.where((F.col(MONTH) == month) & (F.col("uf") == uf)))
         cnae = cnae if cnae is not None else search.most_frequent(h, "cnae")

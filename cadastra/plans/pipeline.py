@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.operators.dimensions import first_seen
-from cadastra.operators.history import lead_history, month_violations
+from cadastra.operators.history import history_months, lead_history
 from cadastra.operators.leads import MONTH, active_rows, build_leads, stage_companies, stage_establishments
 from cadastra.plans.warehouse import Warehouse
 from cadastra.sources.registry import first_publication
@@ -232,12 +232,12 @@ def bulk_backfill(
     emp = _in(first_publication(companies), months)
     cn = _in(cnaes, months)
     mu = _in(municipios, months)
-    bad = month_violations(est, cn, mu).select(F.min(MONTH)).first()[0]
+    with_leads, bad = history_months(est, cn, mu)
     if bad is not None:
         raise KeyViolationError(f"month {bad} breaks a key; load months one by one to stop there")
     for (table, text), rows in zip(LOOKUPS, (cn, mu)):
         wh.append(table, first_seen(rows, text, stop_at_violation=False).select("codigo", text))
-    wh.append("leads", lead_history(est, emp, cn, mu))
+    wh.append("leads", lead_history(est, emp, cn, mu, months=with_leads))
     stage(wh, _month_rows(est, last), _month_rows(emp, last))
     rebuild_current(wh)
     for month in months:

@@ -22,10 +22,10 @@ def _executed(df) -> str:
         spark.conf.set("spark.sql.maxMetadataStringLength", previous)
 
 
-def test_history_scans_establishments_at_most_twice(spark, small):
+def test_history_scans_each_large_table_once(spark, small):
     tables = [read_table(spark, small, n) for n in ("estabelecimentos", "empresas", "cnaes", "municipios")]
     plan = _executed(lead_history(*tables))
-    assert len(re.findall(r"estabelecimentos\.parquet", plan)) <= 2
+    assert len(re.findall(r"estabelecimentos\.parquet", plan)) == 1
     assert len(re.findall(r"empresas\.parquet", plan)) == 1
 
 

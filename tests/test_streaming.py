@@ -75,7 +75,7 @@ def test_deliveries_in_many_files_and_any_order_give_the_batch_history(spark, sm
     land(1, ["2024-08", "2024-10"])
     land(0, ["2024-07"])
     land(1, ["2024-07"])
-    july = tables["estabelecimentos"].where("data_referencia = '2024-07'").select(F.max("publicado_em")).scalar()
+    july = tables["estabelecimentos"].where("data_referencia = '2024-07'").select(F.max("publicado_em")).first()[0]
     assert apply_landed(wh, landing, july) == ["2024-07"]
     land(0, ["2024-08", "2024-10"])
     assert apply_landed(wh, landing) == ["2024-08", "2024-10", "2024-10"]
