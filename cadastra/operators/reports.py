@@ -116,6 +116,25 @@ def field_changes(
     )
 
 
+def validity_periods(history: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """One row for as long as a lead stays present and unchanged over successive history months.
+
+    Output: the lead columns, ``valido_de``, ``valido_ate`` (NULL while the
+    period reaches the newest month) and ``meses``.  Repeating each row for the
+    months it covers restores the history.  ``months`` as in ``membership_changes``.
+    """
+    w = Window.partitionBy("cnpj").orderBy(MONTH)
+    values = F.struct(*TRACKED_LEAD_COLUMNS)
+    goes_on = F.lag(MONTH).over(w).eqNullSafe(F.col("anterior")) & F.lag(values).over(w).eqNullSafe(values)
+    rows = history.join(F.broadcast(sequence_of(history, months)), MONTH).withColumn("_inicio", F.when(~goes_on, F.col(MONTH)))
+    periods = rows.withColumn("valido_de", F.last("_inicio", ignorenulls=True).over(w))
+    return periods.groupBy("cnpj", "valido_de").agg(
+        *[F.max(c).alias(c) for c in TRACKED_LEAD_COLUMNS],
+        F.max_by(F.when(F.col("seguinte").isNotNull(), F.col(MONTH)), F.col(MONTH)).alias("valido_ate"),
+        F.count(F.lit(1)).alias("meses"),
+    ).select(*LEAD_COLUMNS, "valido_de", "valido_ate", "meses")
+
+
 # ----------------------------------------------------------- delivery reports
 
 

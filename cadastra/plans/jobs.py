@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.operators import approx, manifest, reports, search
+from cadastra.operators import approx, manifest, outreach, reports, search
 from cadastra.operators.dimensions import (
     as_of,
     description_drift,
@@ -32,6 +32,7 @@ from cadastra.operators.leads import (
     enrich_cnae as _enrich_cnae,
     enrich_company as _enrich_company,
     enrich_municipio as _enrich_municipio,
+    lead_months,
     stage_companies,
     stage_establishments,
 )
@@ -259,6 +260,25 @@ def lead_field_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.field_changes(leads, months=months)
 
 
+def lead_validity_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The history condensed: one row for as long as a lead stays unchanged."""
+    return reports.validity_periods(*_history_and_months(spark, sf_dir))
+
+
+def lead_activity_directory(spark: SparkSession, sf_dir: str, month: str = LATEST_MONTH) -> DataFrame:
+    """Every activity, main or secondary, of a month's leads; fails when the month's lead keys are broken."""
+    (cn,) = _tables(spark, sf_dir, "cnaes")
+    rows = _month_active(spark, sf_dir, month)
+    if not all(lead_months(rows).values()):
+        raise pipeline.KeyViolationError(f"month {month}: a cnpj is missing or ambiguous")
+    return outreach.activity_directory(rows, materialize(as_of(first_seen(cn, "descricao"), month, "descricao")))
+
+
+def lead_contact_groups(spark: SparkSession, sf_dir: str, month: str = LATEST_MONTH) -> DataFrame:
+    """A month's leads grouped by whom they reach, through company, e-mail or phone."""
+    return outreach.contact_groups(history(spark, sf_dir, until=month).where(F.col(MONTH) == month))
+
+
 def approx_distinct_companies_by_uf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct companies with active leads per month and state."""
     return approx.distinct_companies_by_uf(history(spark, sf_dir))
