@@ -36,7 +36,7 @@ from cadastra.operators.leads import (
     stage_companies,
     stage_establishments,
 )
-from cadastra.plans import ingest, pipeline
+from cadastra.plans import archived, ingest, pipeline
 from cadastra.plans.warehouse import Warehouse
 from cadastra.schemas import ESTABLISHMENT_KEY, EXPANSION_SCHEMA, STAGED_ESTABLISHMENT_COLUMNS
 from cadastra.session import new_run_dir
@@ -692,6 +692,23 @@ def monthly_refresh(
     return wh.read("leads").where(F.col(MONTH).isin(load))
 
 
+def archived_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole history from the raw archives of several deliveries, up to the first damaged one."""
+    (archives,) = _tables(spark, sf_dir, "remessas")
+    wh = _warehouse(spark, "archived")
+    archived.load_archives(wh, archives, new_run_dir(spark, "remessas"))
+    return wh.read("leads")
+
+
+def failed_month_load(spark: SparkSession, sf_dir: str, month: str = "2025-05", before: str = "2025-02") -> DataFrame:
+    """All tables after loading ``before`` and trying ``month``, whose broken keys must leave them as they stood."""
+    (archives,) = _tables(spark, sf_dir, "remessas")
+    wh = _warehouse(spark, "failed")
+    for one in (before, month):
+        archived.load_archives(wh, first_publication(archives, one), new_run_dir(spark, "remessas"))
+    return archived.table_rows(wh)
+
+
 # -------------------------------------------------------------------- streaming
 
 

@@ -40,11 +40,12 @@ def _ship_with_tasks() -> None:
 
 
 def _filesystem(target: str):
-    """A pyarrow filesystem and root path for a local folder or a URI (hdfs://, s3://, ...)."""
+    """A pyarrow filesystem and root path for a local folder or a URI (hdfs://, s3a://, ...)."""
     from pyarrow import fs
 
     if "://" in target:
-        return fs.FileSystem.from_uri(target)
+        # Spark calls the same store s3a.
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", target))
     import os
 
     return fs.LocalFileSystem(), os.path.abspath(target)
