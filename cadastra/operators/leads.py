@@ -29,7 +29,6 @@ from cadastra.schemas import (
     ESTABLISHMENT_KEY,
     HISTORY_COLUMNS,
     LEAD_COLUMNS,
-    STAGED_COMPANY_COLUMNS,
     STAGED_ESTABLISHMENT_COLUMNS,
 )
 

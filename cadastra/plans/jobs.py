@@ -34,7 +34,6 @@ from cadastra.operators.leads import (
     enrich_municipio as _enrich_municipio,
     lead_months,
     stage_companies,
-    stage_establishments,
 )
 from cadastra.plans import archived, ingest, pipeline
 from cadastra.plans.warehouse import Warehouse

@@ -63,11 +63,6 @@ def first_publication(df: DataFrame, month: str | None = None, publications: lis
     return df.where(_publication_filter(sorted(firsts.items())))
 
 
-def months_list(df: DataFrame) -> list[str]:
-    """Distinct delivery months of a table, sorted (a short list)."""
-    return sorted(r[0] for r in df.select("data_referencia").distinct().collect() if r[0] is not None)
-
-
 def later_publications(df: DataFrame, month: str) -> DataFrame:
     """Rows of ``month`` published after its first publication (republications)."""
     rows = df.where(F.col("data_referencia") == F.lit(month))
