@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their usual
 form are found by pattern.  Looser candidates, such as numbers without a
-country code or addresses written ``name (at) host (dot) com``, are judged by
+country code, card numbers next to other numbers or addresses written
+``name (at) host (dot) com``, are judged by
 labelers of three sorts (patterns, gazetteers, words before the span), each of
 which may vote for, against, or not at all.  Expectation-maximisation over all
 candidates of the corpus estimates how reliable each labeler is, and its
@@ -40,18 +41,27 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HAS_DIGIT = re.compile(r"[0-9]").search
 
 LOOSE_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])(?:\+[0-9]{1,3}[ .-])?\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-][0-9]{3,4}(?![0-9A-Za-z]|[.-][0-9])")
+# Numbers as dialled inside Europe: 030 1234567, 06 12 34 56 78, 020 7946 0958 and, without a leading 0, 612 34 56 78.
+NATIONAL = re.compile(
+    r"(?<![0-9A-Za-z+.-])(?:\(?0[1-9][0-9]{0,3}\)?(?:(?: ?/ ?|[ -])[0-9]{5,8}|(?: ?/ ?| )[0-9]{3,4} [0-9]{3,4}"
+    r"|(?: ?/ ?|[ .-])[0-9]{2,3}([ .-])[0-9]{2}(?:\1[0-9]{2})?\1[0-9]{2,3})"
+    r"|[6-9][0-9]{1,2}([ .-])[0-9]{2,3}\2[0-9]{2}\2[0-9]{2})(?![0-9A-Za-z]|[.-][0-9])")
 LOOSE_EMAIL = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]{1,63}|\.[A-Za-z0-9-]{1,63}){1,8}")
 GROUPED = re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|([0-9]{3})([-. ])[0-9]{3}\2[0-9]{4}")
 DATE = re.compile(r"[0-9]{4}[ .-][0-9]{2}[ .-][0-9]{2,4}|[0-9]{2}[ .-][0-9]{2}[ .-][0-9]{4}")
+DIGITS = re.compile(r"[0-9]+")
+CARD_GROUPS = re.compile(r"[0-9]{14,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|[0-9]{6}\1[0-9]{4,5})")
 
-# Gazetteers: endings of host names, and area codes that are never given out.
+# Gazetteers: endings of host names, first digits of card issuers, and area codes that are never given out.
 HOST_ENDINGS = frozenset("com org net edu gov info biz de fr es uk it nl br pt eu ch at be us ca mx ar io".split())
+ISSUER = re.compile(r"[46]|5[0-8]|2[2-7]|3[04-9]")
 UNUSED_AREA = re.compile(r"\(?(?:0|1|.11)")
 # Words before a span that speak for it, or for some other number.
 FOR = {
     "phone": re.compile(r"(?i)\b(?:phone|tel|telephone|call|fax|mobile|cell|telefon|anruf|handy|téléphone|appelez|teléfono|llame|móvil)\W*\Z"),
     "email": re.compile(r"(?i)\b(?:e-?mail|mail|contact|write|address|kontakt|schreiben|adresse|courriel|correo|contacto)\W*(?:\w+\W+)?\Z"),
+    "card": re.compile(r"(?i)(?:card|visa|mastercard|amex|karte|kartennummer|\bcarte|tarjeta)s?\W*(?:\w+\W+)?\Z"),
 }
 AGAINST = re.compile(r"(?i)\b(?:isbn|issn|order|invoice|version|page|pages|no|nr|id|date|datum|seite|pedido|factura|facture|commande)\W*\Z")
 BEFORE = 40
@@ -91,12 +101,34 @@ def exact_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _cards_within(text: str, start: int, end: int) -> Iterator[Span]:
+    """Groups of digits in a row that make up a card number, where other numbers stand next to it."""
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    for i, (first, _) in enumerate(groups):
+        digits = ""
+        for left, right in groups[i : i + 19]:
+            if len(digits) + right - left > 19:
+                break
+            digits += text[left:right]
+            if len(digits) >= 14 and _luhn(digits):
+                yield first, right, "card"
+
+
 def loose_spans(text: str, taken: list[Span]) -> list[Span]:
-    """Candidates that the usual forms miss; none overlaps a span in ``taken``."""
-    found = [(*m.span(), "phone") for m in LOOSE_PHONE.finditer(text)] if HAS_DIGIT(text) else []
+    """Candidates that the usual forms miss; they may overlap each other.
+
+    None overlaps a span in ``taken``, except that it may hold one and go on
+    after it: the first four pairs of 06.12.34.56.78 also read as an IP address.
+    """
+    found = []
+    if HAS_DIGIT(text):
+        found += {(*m.span(), "phone") for form in (LOOSE_PHONE, NATIONAL) for m in form.finditer(text)}
+        for m in CARD.finditer(text):
+            if m.end() - m.start() > 14 and (*m.span(), "card") not in taken:
+                found += _cards_within(text, *m.span())
     if "at)" in text or "at]" in text:
         found += [(*m.span(), "email") for m in LOOSE_EMAIL.finditer(text)]
-    return [s for s in found if not any(s[0] < t[1] and t[0] < s[1] for t in taken)]
+    return [s for s in found if not any(s[0] < t[1] and t[0] < s[1] and not s[0] <= t[0] < t[1] < s[1] for t in taken)]
 
 
 def votes(text: str, span: Span) -> tuple[int, ...]:
@@ -107,9 +139,14 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
     if kind == "email":
         ending = re.split(r"[^A-Za-z0-9]+", value.lower())[-1]
         return (1 if "@" in value or "dot" in value else 0, 1 if ending in HOST_ENDINGS else -1, context)
+    if kind == "card":
+        # An unbroken number is in usual form whoever issued it; groups may also be parts of two numbers.
+        return 1 if CARD_GROUPS.fullmatch(value) else -1, 1 if value.isdigit() or ISSUER.match(value) else -1, context
     national = re.sub(r"^\+[0-9]{1,2}[ .-]?", "", value)
-    pattern = 1 if GROUPED.fullmatch(national) else -1 if DATE.fullmatch(value) else 0
-    area = -1 if UNUSED_AREA.match(national) or sum(map(str.isdigit, national)) < 9 else 1
+    long = sum(map(str.isdigit, national)) >= 9
+    dialled = long and NATIONAL.fullmatch(value)
+    pattern = 1 if dialled or GROUPED.fullmatch(national) else -1 if not long or DATE.fullmatch(value) else 0
+    area = 1 if dialled or long and not UNUSED_AREA.match(national) else -1
     return pattern, area, context
 
 
@@ -177,9 +214,14 @@ def learn(documents: DataFrame) -> dict[str, np.ndarray]:
 
 
 def find(text: str, models: dict[str, np.ndarray]) -> tuple[list[Span], list[Span]]:
-    """The spans in usual form, and all spans with those that the classifier adds."""
+    """The spans in usual form, and all spans with those that the classifier adds.
+
+    An added span that begins and ends inside longer ones is left out.  Other
+    readings that share digits all stay, so that no part is left unmasked.
+    """
     exact = exact_spans(text)
-    added = [s for s in loose_spans(text, exact) if 1 / (1 + np.exp(-features(votes(text, s)) @ models[s[2]])) >= CERTAIN]
+    sure = [s for s in loose_spans(text, exact) if 1 / (1 + np.exp(-features(votes(text, s)) @ models[s[2]])) >= CERTAIN]
+    added = [s for s in sure if not all(any(o[1] - o[0] > s[1] - s[0] and o[0] <= at < o[1] for o in sure) for at in (s[0], s[1] - 1))]
     return exact, sorted(exact + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

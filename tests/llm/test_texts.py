@@ -89,4 +89,20 @@ def test_personal_data_that_the_classifier_adds(documents):
     assert all(r.spans == "" for i, r in rows.items() if i >= 34) and len(rows) == len(texts)
     masked = {r.doc_id: r.text for r in mask_documents(table).collect()}
     assert masked[0] == "call <PHONE> or <EMAIL>" and [masked[i] for i in range(34, len(texts))] == ODD
-    assert set(learn(documents([]))) == {"email", "phone"}
+    assert set(learn(documents([]))) == {"email", "phone", "card"}
+
+
+def test_personal_data_next_to_other_numbers_and_in_national_forms(documents):
+    # Made-up card and phone numbers.
+    known = [f"from +1 (212) 555-01{i:02} with 4539148803436467" for i in range(30)]
+    found = {
+        "on 7536784127813050 4845168114407329 it": "on <CARD> <CARD> it",
+        "4539 1488 0343 6467 4556 7375 8689 9855": "<CARD> <CARD>",
+        "12 4539 1488 0343 6467": "12 <CARD>",
+        "le 06 12 34 56 78 ou 06.12.34.56.78.": "le <PHONE> ou <IP>.",
+        "an 030 1234567, (030) 1234567, 0171/1234567": "an <PHONE>, <PHONE>, <PHONE>",
+        "al 612 34 56 78 y 91 123 45 67": "al <PHONE> y <PHONE>",
+    }
+    kept = ["7536784127813051 4845168114407320", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8 9 0", "05.12.24 10.30", "60 70 80 90 10", "2024 1234567"]
+    masked = {r.doc_id: r.text for r in mask_documents(documents([*found, *kept, *known])).collect()}
+    assert [masked[i] for i in range(len(found) + len(kept))] == [*found.values(), *kept]
