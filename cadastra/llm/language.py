@@ -180,8 +180,10 @@ def identify(documents: DataFrame, model: dict | None) -> DataFrame:
 def fill_language(documents: DataFrame) -> DataFrame:
     """The documents that are in some language, ``lang`` filled in where it was NULL.
 
-    The network learns from the labelled rows.  Only texts without a letter
-    have no language; other columns stay as they are.
+    The network learns from the labelled rows and predicts every text once;
+    rows it finds in no language are dropped, other columns stay as they are.
+    Without any labelled text there is no network to judge by: then only texts
+    without a letter are dropped, and a NULL ``lang`` becomes ``und``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(fit(documents))
 
@@ -189,10 +191,12 @@ def fill_language(documents: DataFrame) -> DataFrame:
     def language(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         identifier = Identifier(shared.value) if shared.value else None
         for texts in parts:
-            yield texts.map(lambda t: identifier.predict(t)[0] if identifier else UNKNOWN)
+            yield texts.map(lambda t: identifier.predict(t)[0] if identifier else UNKNOWN if HAS_LETTER(t or "") is None else None)
 
-    lettered = documents.where(F.col("text").rlike(r"\p{L}"))
-    return lettered.withColumn("lang", F.coalesce("lang", language("text"))).select(*documents.columns)
+    # Marked so that Spark does not run it a second time for the filter.
+    predicted = documents.withColumn("_predicted", language.asNondeterministic()("text"))
+    kept = predicted.where(~F.col("_predicted").eqNullSafe(UNKNOWN))
+    return kept.withColumn("lang", F.coalesce("lang", "_predicted", F.lit(UNKNOWN))).select(*documents.columns)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -65,6 +65,15 @@ def test_texts_without_a_language(documents):
     assert all(0 <= r.score <= 1 for r in rows.values())
     assert {r.lang for r in language.fill_language(labelled).collect()} == {"en", "de"}
     assert language.identify(documents(["a"]), language.fit(documents([]))).first().lang_pred == "und"
+    assert [(r.text, r.lang) for r in language.fill_language(documents(["a", "1", None])).collect()] == [("a", "und")]
+
+
+def test_documents_are_kept_by_their_predicted_language(documents):
+    # The last text is one letter that Java 17 does not know as such yet.
+    table = documents(["the house", "das Haus", "12", "\U00031350"], lang=["en", "de", "en", None])
+    predicted = {r.doc_id: r.lang_pred for r in language.identify(table, language.fit(table)).collect()}
+    kept = {r.doc_id: r.lang for r in language.fill_language(table).collect()}
+    assert kept == {0: "en", 1: "de", 3: predicted[3]} and predicted[2] == "und" != predicted[3]
 
 
 def test_personal_data_in_usual_form():
