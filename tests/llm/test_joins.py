@@ -66,11 +66,19 @@ def test_items_inside_documents(spark, documents):
     items = spark.createDataFrame([(1, item), (2, item), (3, None), (4, "two words"), (5, "")], "item_id long, text string")
     table = documents([f"{long} {item.upper()}, {long}", " ".join(changed), f"{long} {half}", long, None, "", "Two words!", "two words more"])
     found = {(r.doc_id, r.item_id) for r in find_contamination(table, items).collect()}
-    assert found == {(0, 1), (0, 2), (1, 1), (1, 2), (6, 4)}
+    assert found == {(0, 1), (0, 2), (1, 1), (1, 2), (6, 4), (7, 4)}
     assert {r.doc_id for r in remove_contaminated(table, items).collect()} == {2, 3, 4, 5, 7}
     assert find_contamination(table, items.limit(0)).count() == find_contamination(table.limit(0), items).count() == 0
 
 
+def test_short_items_inside_longer_documents(spark, documents):
+    items = spark.createDataFrame([(n, " ".join("abcdef"[:n])) for n in range(1, 7)], "item_id long, text string")
+    table = documents(["x y A, b; c d z z z", "a b", "z z z z z", "b a c", "x a b c d e f"])
+    found = {(r.doc_id, r.item_id, r.item_words, r.document_words) for r in find_contamination(table, items).collect()}
+    assert found == {*((0, n, n, 9) for n in range(1, 5)), (1, 1, 1, 2), (1, 2, 2, 2), (3, 1, 1, 3), *((4, n, n, 7) for n in range(1, 7))}
+    assert {r.doc_id for r in remove_contaminated(table, items).collect()} == {0, 2, 3}
+
+
 def test_largest_products(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(0, 0.2, 8).tolist()) for i in range(400)]
