@@ -1,7 +1,7 @@
 """Words of whole texts as 64-bit hashes, worked out for many texts at once in numpy.
 
 Words are runs of bytes other than blank, tab, line feed, vertical tab, form
-feed and carriage return, with A-Z in lower case.  Two different words share a
+feed and carriage return; A-Z count as lower case unless asked otherwise.  Two different words share a
 hash with a probability of about one in 10^19.
 """
 
@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that are worked on at once; a longer text is taken alone.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 18
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-LOWER = np.arange(256, dtype=np.uint64) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint64)
+UNCHANGED = np.arange(256, dtype=np.uint64)
+LOWER = UNCHANGED + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,28 +39,55 @@ def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Itera
             yield batch.slice(start, stop - start)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, text after text, and where each text's words start (one entry more than texts)."""
+def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, text after text, and where each text's words start (one entry more than texts).
+
+    Without ``lower``, words that differ in case differ.  Long texts are worked
+    on in pieces of about ``TEXT_BYTES`` that end at a blank, so that beside the
+    text only its hashes grow with its length.
+    """
     texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
     at = at - at[0]
+    values = LOWER if lower else UNCHANGED
+    hashes, words, start = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    while start < len(data):
+        stop = _after_blank(data, start + TEXT_BYTES)
+        first, last = np.searchsorted(at, (start, stop))
+        found, begins = _piece_hashes(data[start:stop], at[first:last] - start, values)
+        hashes.append(found)
+        words.append(begins + start)
+        start = stop
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(words), at)
+
+
+def _after_blank(data: np.ndarray, at: int) -> int:
+    """The first place from ``at`` on that follows a blank, or the end."""
+    while at < len(data):
+        blanks = np.flatnonzero(IS_SPACE[data[at - 1 : at - 1 + TEXT_BYTES]])
+        if len(blanks):
+            return at + int(blanks[0])
+        at += TEXT_BYTES
+    return len(data)
+
+
+def _piece_hashes(data: np.ndarray, firsts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the words in ``data``; texts start at ``firsts``."""
     inside = ~IS_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    firsts = at[:-1][at[:-1] < at[1:]]
     begins[firsts] = inside[firsts]
     letters = np.flatnonzero(inside)
     words = np.flatnonzero(begins)
-    bounds = np.searchsorted(words, at)
     if not len(words):
-        return np.empty(0, np.uint64), bounds
+        return np.empty(0, np.uint64), words
     heads = np.searchsorted(letters, words)
     lengths = np.diff(heads, append=len(letters))
     place = np.arange(len(letters)) - np.repeat(heads, lengths)
     factors = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64)) | np.uint64(1)
-    sums = np.add.reduceat((LOWER[data[letters]] + np.uint64(1)) * factors[place], heads)
-    return mix(sums + lengths.astype(np.uint64)), bounds
+    sums = np.add.reduceat((values[data[letters]] + np.uint64(1)) * factors[place], heads)
+    return mix(sums + lengths.astype(np.uint64)), words
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
