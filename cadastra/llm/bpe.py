@@ -25,8 +25,8 @@ from cadastra.llm.rows import map_rows
 VOCABULARY = "byte_bpe_50k.json"
 # Words of more bytes than this are merged with a heap.
 SHORT_WORD = 64
-# Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Memory for words whose ids a task remembers; twice that with the words before them.
+REMEMBERED_BYTES = 16 << 20
 NO_RANK = 1 << 60
 
 # Letters and digits of Unicode 17 that vocabularies following Unicode 16 treat as symbols: ranges of code points.
@@ -83,7 +83,10 @@ class Codec:
         self.newer = re.compile(f"[{NEWER}]").search
         self.exact_words = regex.compile(WORD.format(
             letter=rf"(?:(?![{NEWER}])\p{{L}})", digit=rf"(?:(?![{NEWER}])\p{{N}})", symbol=rf"(?:[{NEWER}]|[^\s\p{{L}}\p{{N}}])")).findall
+        # Ids of words met lately and before that, and the bytes that the first take.
         self.known: dict[str, tuple[int, ...]] = {}
+        self.before: dict[str, tuple[int, ...]] = {}
+        self.held = 0
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of one word: merge the pair of least rank, leftmost first, while any pair has a rank."""
@@ -138,14 +141,22 @@ class Codec:
             for word in (self.exact_words if self.newer(piece) else self.words)(piece):
                 found = known.get(word)
                 if found is None:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    found = tuple(self.encode_word(word.encode()))
-                    if len(word) <= SHORT_WORD:
-                        known[word] = found
+                    found = self._remember(word)
+                    known = self.known
                 ids += found
         return ids
 
+    def _remember(self, word: str) -> tuple[int, ...]:
+        """Ids of a word not met lately; frequent words outlast the others."""
+        found = self.before.get(word) or tuple(self.encode_word(word.encode()))
+        if len(word) <= SHORT_WORD:
+            if self.held >= REMEMBERED_BYTES:
+                self.known, self.before, self.held = {}, self.known, 0
+            self.known[word] = found
+            # A string, a tuple and their place in the table take about 200 bytes beside their content.
+            self.held += 200 + len(word) + 8 * len(found)
+        return found
+
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "replace")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.operators.components import connected_components
-from cadastra.llm.words import distinct, mix, shingle_sets, text_batches, word_hashes
+from cadastra.llm.words import mix, shingle_sets, text_batches, word_hashes
 from cadastra.operators.common import bounded_broadcast, materialize
 
 WORDS = 5
@@ -35,8 +35,8 @@ WORDS = 5
 SIMILAR = 80
 # Rows of a block that one task compares with as many others.
 BLOCK_ROWS = 4_096
-# Block rows handed to Python at once.
-ROWS_PER_CALL = 20_000
+# Bytes of block rows, and of shingles, that a task holds at once.
+CALL_BYTES, HELD_BYTES = 1 << 24, 1 << 22
 # 64-bit words of parities compared at once.
 COMPARED = 1 << 20
 
@@ -102,13 +102,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]
         yield from zip(batch.column("doc_id").to_pylist(), shingle_sets(hashes, bounds, WORDS), strict=True)
 
 
-def _chunks(rows: Iterator, size: int) -> Iterator[list]:
-    chunk = []
+def _chunks(rows: Iterator[tuple]) -> Iterator[list]:
+    """Lists of rows, whose last value is an array, of about ``HELD_BYTES``."""
+    chunk, size = [], 0
     for row in rows:
         chunk.append(row)
-        if len(chunk) == size:
+        size += row[-1].nbytes + 100
+        if size >= HELD_BYTES:
             yield chunk
-            chunk = []
+            chunk, size = [], 0
     if chunk:
         yield chunk
 
@@ -118,7 +120,7 @@ def _set_id(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _chunks(_sets(batches), 1_000):
+    for rows in _chunks(_sets(batches)):
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.array([i for i, _ in rows], pa.int64()),
             "n_shingles": pa.array([len(s) for _, s in rows], pa.int64()),
@@ -137,12 +139,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = block_keys(shingles, classes)
                 yield keys.view(np.int64), np.full(len(keys), set_id)
 
-    for rows in _chunks(new(), 1_000):
+    for rows in _chunks(new()):
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["key", "set_id"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _chunks(_sets(batches), 200):
+    for rows in _chunks(_sets(batches)):
         yield pa.RecordBatch.from_pydict({
             "id": pa.array([i for i, _ in rows], pa.int64()),
             "shingles": pa.array([s.view(np.int64) for _, s in rows], pa.list_(pa.int64())),
@@ -160,17 +162,6 @@ def _pass_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose exact overlap makes a link."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("a_set"), batch.column("b_set"), strict=True):
-            x, y = x.values.to_numpy(), y.values.to_numpy()
-            union = len(distinct(np.concatenate((x, y))))
-            keep.append(100 * (len(x) + len(y) - union) >= SIMILAR * union)
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def _block_products(table: pa.Table) -> pa.Table:
     """Pairs of different components whose parities allow a link, in each block of the table."""
     table = table.sort_by([("key", "ascending"), ("row_block", "ascending"), ("column_block", "ascending"), ("id", "ascending")])
@@ -203,7 +194,8 @@ def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = documents.join(bounded_broadcast(wanted), "doc_id", "left_semi")
     sets = materialize(texts.mapInArrow(_shingles, "id long, shingles array<long>"))
     both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    return materialize(both.mapInArrow(_linked, "a long, b long"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return materialize(both.where((100 + SIMILAR) * common >= SIMILAR * (F.size("a_set") + F.size("b_set"))).select("a", "b"))
 
 
 def shingle_components(documents: DataFrame) -> DataFrame:
@@ -246,7 +238,7 @@ def shingle_components(documents: DataFrame) -> DataFrame:
         "key", F.least("block", "other").alias("row_block"), F.greatest("block", "other").alias("column_block"),
         "block", "id", "size", "row", "component")
     cells = materialize(cells)
-    calls = cells.count() // ROWS_PER_CALL + 1
+    calls = (cells.agg(F.sum(F.length("row") + 100)).first()[0] or 0) // CALL_BYTES + 1
     pairs = cells.groupBy(F.pmod(F.xxhash64("key", "row_block", "column_block"), F.lit(calls)).alias("call")).applyInArrow(
         _block_products, "a long, b long")
     more = _verified(documents, pairs.distinct())
