@@ -40,6 +40,7 @@ PART_BYTES = BLOCK_BYTES = 1 << 24
 # A window, or several in a row, under one name: the document, the first window's place, and how many follow it.
 PLACE = np.dtype([("name", "u8"), ("doc", "i8"), ("at", "i4"), ("more", "i1"), ("known", "?")])
 SPAN = np.dtype([("at", "i4"), ("more", "i1")])
+PARTED = "part long, places binary"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,7 +102,8 @@ def symbol_places(words: np.ndarray, bounds: np.ndarray, docs: np.ndarray, windo
     first[1:] = (symbol[1:] != symbol[:-1]) | ~inside[1:] | ~inside[:-1] | (np.diff(starts) != 1)
     heads = np.flatnonzero(first)
     places = np.zeros(len(heads), PLACE)
-    places["name"], places["doc"] = name[heads], docs[text[starts[heads]]]
+    # Six bytes of a name will do, as what they find is compared as a whole.
+    places["name"], places["doc"] = name[heads] >> np.uint64(16), docs[text[starts[heads]]]
     places["at"] = starts[heads] - bounds[text[starts[heads]]]
     places["more"] = np.diff(heads, append=len(starts)) - 1
     return places
@@ -130,40 +132,55 @@ def _documents_of_names(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, high
 
 
-def _dealt(blocks: Iterator[np.ndarray], parts: int, everyone: bool) -> Iterator[pa.RecordBatch]:
+def _dealt(places: np.ndarray, key: np.ndarray, parts: int) -> dict[str, pa.Array]:
+    """Places by the part that their key falls into, one row for each part.
+
+    First bytes of all places stand before all second bytes, and so on: ids and
+    places that hardly change from one to the next then take little room.
+    """
+    part = (mix(key) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    # Sorting small numbers takes time in proportion to how many there are.
+    order = np.argsort(part.astype(np.uint16 if parts <= 1 << 16 else np.uint64), kind="stable")
+    places, part = places[order], part[order]
+    heads = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))) if len(part) else order
+    runs = [run.view(np.uint8).reshape(-1, PLACE.itemsize).T.tobytes() for run in np.split(places, heads[1:])] if len(heads) else []
+    return {"part": pa.array(part[heads].astype(np.int64)), "places": pa.array(runs, pa.binary())}
+
+
+def _gathered(table: pa.Table) -> np.ndarray:
+    """The places in the rows of one part."""
+    runs = [np.frombuffer(run.as_buffer(), np.uint8).reshape(PLACE.itemsize, -1).T for run in table["places"]]
+    return np.ascontiguousarray(np.concatenate(runs)).view(PLACE).ravel()
+
+
+def _asked(blocks: Iterator[np.ndarray], parts: int, everyone: bool) -> Iterator[pa.RecordBatch]:
     """Deal places to parts by name; what the documents of a block settle among themselves is marked as known."""
-    for places in filter(len, blocks):
+    for places in blocks:
         low, high = _documents_of_names(places)
         places["known"] = known = (places["doc"] > low) & ((places["doc"] < high) if everyone else True)
         # Known places need no others of their name, so they are spread by document.
-        key = np.where(known, places["doc"].astype(np.uint64), places["name"])
-        part = (mix(key) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        # Sorting small numbers takes time in proportion to how many there are.
-        order = np.argsort(part.astype(np.uint16 if parts <= 1 << 16 else np.uint64), kind="stable")
-        places, part = places[order], part[order]
-        heads = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        yield pa.RecordBatch.from_arrays([pa.array(part[heads].astype(np.int64)), _runs(places, heads)], names=["part", "places"])
-
+        yield pa.RecordBatch.from_pydict(_dealt(places, np.where(known, places["doc"].astype(np.uint64), places["name"]), parts))
 
-def _runs(rows: np.ndarray, heads: np.ndarray) -> pa.Array:
-    """The rows from each head to the next, as bytes."""
-    return pa.array([run.tobytes() for run in np.split(rows, heads[1:])] if len(heads) else [], pa.binary())
 
-
-def _repeated(places: DataFrame, everyone: bool) -> DataFrame:
+def _repeated(places: DataFrame, parts: int, everyone: bool) -> DataFrame:
     """``doc_id, spans`` of the places whose name a smaller document has, or with ``everyone`` any other document."""
     def settle(table: pa.Table) -> pa.Table:
-        found = np.concatenate([np.frombuffer(p.as_buffer(), PLACE) for p in table["places"]])
+        found = _gathered(table)
         low, high = _documents_of_names(found)
         found = found[found["known"] | ((low < high) if everyone else (found["doc"] > low))]
+        found["name"] = 0
+        return pa.table(_dealt(found, found["doc"].astype(np.uint64), parts))
+
+    def by_document(table: pa.Table) -> pa.Table:
+        found = _gathered(table)
         found = found[np.lexsort((found["at"], found["doc"]))]
-        heads = np.flatnonzero(np.diff(found["doc"], prepend=found["doc"][:1] - 1))
         spans = np.zeros(len(found), SPAN)
         spans["at"], spans["more"] = found["at"], found["more"]
-        return pa.table({"doc_id": pa.array(found["doc"][heads]), "spans": _runs(spans, heads)})
+        heads = np.flatnonzero(np.concatenate(([True], found["doc"][1:] != found["doc"][:-1])))
+        return pa.table({"doc_id": found["doc"][heads], "spans": pa.array([s.tobytes() for s in np.split(spans, heads[1:])], pa.binary())})
 
-    settled = places.groupBy("part").applyInArrow(settle, "doc_id long, spans binary")
-    return settled.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    settled = places.groupBy("part").applyInArrow(settle, PARTED)
+    return settled.groupBy("part").applyInArrow(by_document, "doc_id long, spans binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], places: Callable[..., np.ndarray]) -> Iterator[np.ndarray]:
@@ -181,8 +198,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], places: Callable[..., np.ndarray]
         yield np.concatenate(held)
 
 
-def _spans(value: pa.ListScalar) -> np.ndarray:
-    return np.concatenate([np.frombuffer(s.as_buffer(), SPAN) for s in value.values]) if value.is_valid and len(value.values) else np.empty(0, SPAN)
+def _spans(value: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer() or b"", SPAN)
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -192,11 +209,10 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     parts = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    schema = "part long, places binary"
-    symbols = documents.mapInArrow(lambda batches: _dealt(_blocks(batches, symbol_places), parts, everyone=True), schema)
-    shared = documents.join(_repeated(symbols, everyone=True), "doc_id", "left")
-    windows = shared.mapInArrow(lambda batches: _dealt(_blocks(batches, window_places), parts, everyone=False), schema)
-    return documents.join(_repeated(windows, everyone=False), "doc_id", "left")
+    symbols = documents.mapInArrow(lambda batches: _asked(_blocks(batches, symbol_places), parts, everyone=True), PARTED)
+    shared = documents.join(_repeated(symbols, parts, everyone=True), "doc_id", "left")
+    windows = shared.mapInArrow(lambda batches: _asked(_blocks(batches, window_places), parts, everyone=False), PARTED)
+    return documents.join(_repeated(windows, parts, everyone=False), "doc_id", "left")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
