@@ -205,10 +205,11 @@ def member_paths(outcomes: DataFrame, target: str) -> DataFrame:
     )
 
 
-def path_below(target: str) -> Column:
-    """The path of the file that a row was read from, below ``target``, without URL escapes."""
+def path_below(target: str, path: Column | None = None) -> Column:
+    """``path`` below ``target``; by default that of the file a row was read from, without URL escapes."""
+    if path is None:
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root = target.partition("://")[2] or target
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     below = "/" + root.strip("/").rsplit("/", 1)[-1] + "/"
     return F.substr(path, F.instr(path, below) + len(below))
 
