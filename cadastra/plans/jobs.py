@@ -599,6 +599,16 @@ def snapshot_reload_republished(spark: SparkSession, sf_dir: str, month: str = "
     )
 
 
+def repair_month_snapshot(spark: SparkSession, sf_dir: str, month: str = "2024-10") -> DataFrame:
+    """Rebuild a stored month with the corrections of its late publications; return its history rows."""
+    wh, est, emp, _, _ = _seeded(spark, sf_dir, "repair", all_months=True)
+    try:
+        pipeline.repair_month(wh, est, emp, month)
+    except (pipeline.KeyViolationError, pipeline.EmptyFamilyError) as problem:
+        log.error("month not repaired: %s", problem)
+    return wh.read("leads").where(F.col(MONTH) == month)
+
+
 def load_updated_months(spark: SparkSession, sf_dir: str, as_of: str = LOAD_AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
     """Load the staged months updated within the window, oldest first; return their history rows."""
     (ls,) = _tables(spark, sf_dir, "listagens")

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from cadastra.operators.dimensions import first_seen
 from cadastra.operators.history import history_months, lead_history
-from cadastra.operators.leads import MONTH, active_rows, build_leads, stage_companies, stage_establishments
+from cadastra.operators.leads import MONTH, active_rows, build_leads, lead_months, stage_companies, stage_establishments
 from cadastra.plans.warehouse import Warehouse
-from cadastra.sources.registry import first_publication
+from cadastra.schemas import ESTABLISHMENT_KEY
+from cadastra.sources.registry import first_publication, latest_versions
 
 log = logging.getLogger(__name__)
 
@@ -165,6 +166,25 @@ def month_load(
     return appended
 
 
+def repair_month(wh: Warehouse, establishments: DataFrame, companies: DataFrame, month: str) -> None:
+    """Rebuild one stored month from all its publications, the latest one first for each id.
+
+    Ordinary loads only add unseen leads, so what a late publication corrects
+    never reaches the history.  Here the month's leads are built anew, against
+    the lookups as stored, and take the place of all its rows at once.  Other
+    months and ``leads_current`` stay as they are.  Repeating a repair changes
+    nothing; without rows of the month, or with broken keys, nothing is written.
+    """
+    rows = latest_versions(establishments, month, ESTABLISHMENT_KEY)
+    owners = latest_versions(companies, month, ["cnpj_basico"])
+    sound = lead_months(active_rows(rows))
+    if not sound:
+        raise EmptyFamilyError(f"month {month}: no active establishments to rebuild it from")
+    if not sound[month]:
+        raise KeyViolationError(f"month {month}: a cnpj is missing or ambiguous")
+    wh.replace_month(month, build_leads(rows.drop(MONTH), owners.drop(MONTH), wh.read("dim_cnae"), wh.read("dim_municipio")))
+
+
 def _month_rows(df: DataFrame, month: str) -> DataFrame:
     return df.where(F.col(MONTH) == F.lit(month))
 

@@ -8,7 +8,9 @@
   there the switch is only as safe as the store's single-object write).
 * Insert-only tables (lookups, history) only ever receive appends of rows
   whose keys are absent; the history is partitioned by month so a month's
-  check reads only that month.
+  check reads only that month.  A whole month can also be replaced: its new
+  rows are written to a folder of their own, and one small pointer file makes
+  readers take them instead.  Readers that have started keep the old files.
 * Finished months are recorded, so an interrupted load resumes where it
   stopped.
 
@@ -21,6 +23,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadastra.schemas import (
@@ -43,6 +46,8 @@ APPENDED = {
     "leads": HISTORY_SCHEMA,
 }
 POINTER = "_CURRENT"
+# Months of the history that were replaced: a folder for each version, and the version that counts.
+REPLACED_MONTHS = "leads_replaced"
 
 
 class Warehouse:
@@ -101,7 +106,19 @@ class Warehouse:
             if version is None:
                 raise FileNotFoundError(f"table {table} does not exist; run setup first")
             return self.spark.read.schema(REPLACED[table]).parquet(f"{self.path(table)}/{version}")
-        return self.spark.read.schema(APPENDED[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(APPENDED[table]).parquet(self.path(table))
+        if table == "leads" and (replaced := self.replaced_months()):
+            instead = self.spark.read.schema(APPENDED[table]).parquet(*(f"{self.path(REPLACED_MONTHS)}/{v}" for v in replaced.values()))
+            return rows.where(~F.col("data_referencia").isin(list(replaced))).unionByName(instead)
+        return rows
+
+    def replaced_months(self) -> dict[str, str]:
+        """Months of the history that were replaced, with the folder of their current version."""
+        from pyarrow import fs
+
+        found = self._fs.get_file_info(fs.FileSelector(self._fs_path(REPLACED_MONTHS), allow_not_found=True))
+        months = [i.base_name.removesuffix(".month") for i in found if i.base_name.endswith(".month")]
+        return {m: self._read_text(REPLACED_MONTHS, f"{m}.month") for m in sorted(months)}
 
     # ----------------------------------------------------------------- write
     def write_version(self, table: str, df: DataFrame) -> tuple[str, int]:
@@ -110,7 +127,6 @@ class Warehouse:
         The count is observed during the write, so no extra pass is needed.
         """
         from pyspark.sql import Observation
-        from pyspark.sql import functions as F
 
         schema: T.StructType = REPLACED[table]
         if table == "leads_current":
@@ -148,11 +164,24 @@ class Warehouse:
         schema: T.StructType = APPENDED[table]
         rows = df.select(*schema.fieldNames())
         if table == "leads":
+            if replaced := self.replaced_months():
+                month = F.col("data_referencia")
+                for (known,) in rows.where(month.isin(list(replaced))).select(month).distinct().collect():
+                    added = rows.where(month == known).repartitionByRange("cnpj").sortWithinPartitions("cnpj")
+                    added.write.mode("append").parquet(f"{self.path(REPLACED_MONTHS)}/{replaced[known]}")
+                rows = rows.where(~month.isin(list(replaced)))
             rows = rows.repartitionByRange("data_referencia", "cnpj").sortWithinPartitions("data_referencia", "cnpj")
             rows.write.mode("append").partitionBy("data_referencia").parquet(self.path(table))
         else:
             rows.write.mode("append").parquet(self.path(table))
 
+    def replace_month(self, month: str, df: DataFrame) -> None:
+        """Make ``df`` (lead columns) all there is of ``month`` in the history; readers see the old or the new month."""
+        version = f"{month}-{uuid.uuid4().hex}"
+        rows = df.withColumn("data_referencia", F.lit(month)).select(*APPENDED["leads"].fieldNames())
+        rows.repartitionByRange("cnpj").sortWithinPartitions("cnpj").write.parquet(f"{self.path(REPLACED_MONTHS)}/{version}")
+        self._write_text_atomically(version, REPLACED_MONTHS, f"{month}.month")
+
     # -------------------------------------------------------------- progress
     def finished_months(self, run: str = "backfill") -> set[str]:
         """Months recorded as fully loaded by ``run``."""

@@ -9,10 +9,14 @@ told otherwise.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.operators.common import bounded_broadcast
+
 REGISTRY_TABLES = ("estabelecimentos", "empresas", "cnaes", "municipios", "pacotes", "listagens", "arquivos")
 
 
@@ -72,3 +76,21 @@ def later_publications(df: DataFrame, month: str) -> DataFrame:
         .where(F.col("publicado_em") > F.col("primeira"))
         .select(*rows.columns)
     )
+
+
+def latest_versions(df: DataFrame, month: str, key: list[str]) -> DataFrame:
+    """Rows of ``month`` that are in the latest of its publications holding their ``key`` (NULLs are equal).
+
+    Later publications repeat a small part of a month.  Only their keys are
+    gathered and looked up, so the first publication is not shuffled as long
+    as they are few enough to broadcast.
+    """
+    rows = df.where(F.col("data_referencia") == month)
+    published = publication_list(df, month)
+    if len(published) < 2:
+        return rows
+    last = rows.where(F.col("publicado_em") > F.timestamp_micros(F.lit(published[0][1]))).groupBy(
+        *(F.col(c).alias(f"_{c}") for c in key)).agg(F.max("publicado_em").alias("_last"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    joined = rows.join(bounded_broadcast(last), same, "left")
+    return joined.where(F.col("_last").isNull() | (F.col("publicado_em") == F.col("_last"))).select(*rows.columns)
