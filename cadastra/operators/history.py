@@ -17,11 +17,15 @@ reports over the history use.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.functions.columns import cnpj as cnpj_of_rows
 from cadastra.functions.columns import cnpj_is
-from cadastra.operators.common import materialize
+from cadastra.operators.common import bounded_broadcast, materialize
 from cadastra.operators.dimensions import dimension_violations, first_seen
 from cadastra.operators.leads import (
     MONTH,
@@ -64,6 +68,7 @@ def lead_history(
     cnpj: str | None = None,
     until: str | None = None,
     months: list[str] | None = None,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshot history a month-by-month load from empty would leave.
 
@@ -71,7 +76,9 @@ def lead_history(
     (cnpj, month), for every staged month (up to ``until``) before the first
     one that fails its key checks.  With ``cnpj``, only that establishment's
     rows are built; key checks still read every row, so the months kept are the
-    same.  ``months`` are those of ``history_months``, if known already.
+    same.  ``months`` are those of ``history_months``, if known already, or some
+    of them.  With ``ids`` (``cnpj, cnpj_basico``), rows of other establishments
+    and companies are dropped before anything is shuffled.
     """
     if months is None:
         months, _ = history_months(establishments, cnaes, municipios, until)
@@ -84,11 +91,48 @@ def lead_history(
     rows = active_rows(stage_establishments(est))
     if cnpj is not None:
         rows = rows.where(cnpj_is(cnpj))
+    if ids is not None:
+        rows = rows.join(bounded_broadcast(ids.select(F.col("cnpj").alias("_id"))), cnpj_of_rows() == F.col("_id"), "left_semi")
+        emp = emp.join(bounded_broadcast(ids.select("cnpj_basico").distinct()), "cnpj_basico", "left_semi")
     grouped = consolidate(enrich_municipio(enrich_cnae(rows, dim_cnae), dim_municipio))
     summary = _company_summary(stage_companies(emp, legacy_swap), True)
     return grouped.join(summary, [MONTH, "cnpj_basico"], "left").select(*HISTORY_COLUMNS)
 
 
+# The row column whose largest value a lead column shows.
+SOURCES = {"cnae": "cnae_fiscal_principal", "uf": "uf"}
+
+
+def first_matching_leads(
+    establishments: DataFrame, companies: DataFrame, cnaes: DataFrame, municipios: DataFrame, month: str,
+    wanted: dict[str, str], count: int, after: str | None = None,
+) -> DataFrame:
+    """Leads of one month that hold the ``wanted`` values: at least the first ``count`` by cnpj, or all there are.
+
+    A lead shows the largest value of its rows, so it can only match when one of
+    its rows does.  The smallest ids with such a row are picked from the scan,
+    and only these leads are built.  Some may turn out to show another value;
+    then more ids are picked.  With ``after``, only larger ids count.
+    """
+    months, _ = history_months(establishments, cnaes, municipios, month)
+    tables = (establishments, companies, cnaes, municipios)
+    if month not in months:
+        return lead_history(*tables, months=[])
+    column = next(c for c in SOURCES if c in wanted)
+    rows = active_rows(first_publication(establishments, month)).where(F.col(SOURCES[column]) == wanted[column])
+    ids = rows.select(cnpj_of_rows().alias("cnpj"), "cnpj_basico").distinct()
+    if after is not None:
+        ids = ids.where(F.col("cnpj") > after)
+    picked = count + count // 10
+    while True:
+        some = materialize(ids.orderBy("cnpj").limit(picked))
+        leads = lead_history(*tables, months=[month], ids=some)
+        leads = materialize(leads.where(reduce(and_, (F.col(c) == v for c, v in wanted.items()))))
+        if leads.count() >= count or some.count() < picked:
+            return leads
+        picked *= 4
+
+
 def month_leads(
     establishments: DataFrame,
     companies: DataFrame,

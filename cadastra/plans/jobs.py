@@ -25,7 +25,7 @@ from cadastra.operators.dimensions import (
     new_codes,
 )
 from cadastra.operators.common import materialize
-from cadastra.operators.history import history_months, lead_history, month_leads
+from cadastra.operators.history import first_matching_leads, history_months, lead_history, month_leads
 from cadastra.operators.leads import (
     MONTH,
     active_rows,
@@ -307,12 +307,18 @@ def lead_history_by_cnpj(spark: SparkSession, sf_dir: str, cnpj: str | None = No
     return search.lead_history_of(h, search.most_frequent(h, "cnpj"))
 
 
+def _matching(spark: SparkSession, sf_dir: str, month: str, wanted: dict[str, str], limit: int, offset: int, after: str | None) -> DataFrame:
+    """The leads that a page of a search needs, built for the ids that can match."""
+    limit, offset = search.page_bounds(limit, offset)
+    return first_matching_leads(*_registry(spark, sf_dir), month, wanted, offset + limit, after)
+
+
 def leads_by_uf(
     spark: SparkSession, sf_dir: str, uf: str = "SP", month: str = LATEST_MONTH, limit: int = 100, offset: int = 0,
     after: str | None = None,
 ) -> DataFrame:
     """A page of a month's leads in one state."""
-    return search.by_uf(history(spark, sf_dir, until=month), uf, month, limit, offset, after)
+    return search.by_uf(_matching(spark, sf_dir, month, {"uf": uf}, limit, offset, after), uf, month, limit, offset, after)
 
 
 def leads_by_cnae(
@@ -320,10 +326,11 @@ def leads_by_cnae(
     offset: int = 0, after: str | None = None,
 ) -> DataFrame:
     """A page of a month's leads with one activity (default: the month's most common)."""
-    h = history(spark, sf_dir, until=month)
     if cnae is None:
-        h = materialize(h.where(F.col(MONTH) == month))
+        h = materialize(history(spark, sf_dir, until=month).where(F.col(MONTH) == month))
         cnae = search.most_frequent(h, "cnae")
+    else:
+        h = _matching(spark, sf_dir, month, {"cnae": cnae}, limit, offset, after)
     return search.by_cnae(h, cnae, month, limit, offset, after)
 
 
@@ -343,11 +350,12 @@ def leads_by_cnae_municipio_uf(
     Defaults: the most common activity among the state's leads that month,
     and the most common town name among those same leads.
     """
-    h = history(spark, sf_dir, until=month)
     if cnae is None or municipio is None:
-        h = materialize(h.where((F.col(MONTH) == month) & (F.col("uf") == uf)))
+        h = materialize(history(spark, sf_dir, until=month).where((F.col(MONTH) == month) & (F.col("uf") == uf)))
         cnae = cnae if cnae is not None else search.most_frequent(h, "cnae")
         municipio = municipio if municipio is not None else search.most_frequent(h, "municipio_nome")
+    else:
+        h = _matching(spark, sf_dir, month, {"cnae": cnae, "municipio_nome": municipio, "uf": uf}, limit, offset, after)
     return search.by_cnae_municipio_uf(h, cnae, municipio, uf, month, limit, offset, after)
 
 
