@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--days", type=int, default=15)
     parser.add_argument("--allow-partial", action="store_true",
                         help="full: load a month even when one of its needed archives is corrupt")
+    parser.add_argument("--encoding", default="ISO-8859-1", help="full: text encoding of the delivered files (ISO-8859-1, UTF-8)")
     found = parser.add_argument_group("search")
     for name in ("--month", "--cnpj", "--uf", "--cnae", "--municipio", "--after"):
         found.add_argument(name)
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     log = logging.getLogger("cadastra")
 
     from cadastra.operators import manifest
-    from cadastra.plans import jobs, pipeline
+    from cadastra.plans import ingest, jobs, pipeline
     from cadastra.plans.warehouse import Warehouse
     from cadastra.session import build_session
     from cadastra.sources.registry import first_publication, read_table
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     log.info("months: %s", months)
     extracted = os.path.join(args.warehouse, "extracted")
     if args.command == "extract":
-        jobs.expand_landed(spark, args.registry, "extract", months, extracted)
+        ingest.log_failures(jobs.expand_landed(spark, args.registry, "extract", months, extracted)[1])
     elif args.command == "load":
         est, emp, cn, mu = (read_table(spark, args.registry, n) for n in ("estabelecimentos", "empresas", "cnaes", "municipios"))
         staged = {r[0] for r in est.select("data_referencia").distinct().collect()}
@@ -104,7 +105,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         for month in months:
             jobs.ingest_month(spark, args.registry, wh, month, build=True, target=extracted,
-                              allow_partial=args.allow_partial)
+                              allow_partial=args.allow_partial, encoding=args.encoding)
     log.info("done")
     return 0
 

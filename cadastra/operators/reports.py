@@ -242,7 +242,7 @@ def name_collisions(municipios: DataFrame) -> DataFrame:
 
 
 def month_load_report(establishments: DataFrame, history: DataFrame) -> DataFrame:
-    """Per month: delivered and active rows, leads, and leads missing each joined attribute."""
+    """Per month of ``establishments``: delivered and active rows, leads, and leads missing each joined attribute."""
     volumes = establishments.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("linhas_estabelecimentos"), count_if(active()).alias("linhas_ativas")
     )
@@ -253,13 +253,6 @@ def month_load_report(establishments: DataFrame, history: DataFrame) -> DataFram
         count_if(F.col("municipio_nome").isNull()).alias("sem_municipio_nome"),
         count_if(F.col("telefone").isNull()).alias("sem_telefone"),
     )
-    return volumes.join(gaps, MONTH).select(
-        MONTH,
-        "linhas_estabelecimentos",
-        "linhas_ativas",
-        "leads",
-        "sem_razao_social",
-        "sem_cnae_descricao",
-        "sem_municipio_nome",
-        "sem_telefone",
-    )
+    counted = [c for c in gaps.columns if c != MONTH]
+    return volumes.join(gaps, MONTH, "left").select(MONTH, "linhas_estabelecimentos", "linhas_ativas", *(
+        F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counted))

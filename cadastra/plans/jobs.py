@@ -40,9 +40,9 @@ from cadastra.plans.warehouse import Warehouse
 from cadastra.schemas import ESTABLISHMENT_KEY, EXPANSION_SCHEMA, STAGED_ESTABLISHMENT_COLUMNS
 from cadastra.session import new_run_dir
 from cadastra.sources.archives import bad_archives as _bad_archives
-from cadastra.sources.csv_families import FAMILIES
+from cadastra.sources.csv_families import DEFAULT_ENCODING, FAMILIES
 from cadastra.sources.listings import listing_entries as _listing_entries
-from cadastra.sources.registry import first_publication, later_publications, read_table
+from cadastra.sources.registry import first_publication, later_publications, publication_list, read_table
 
 log = logging.getLogger(__name__)
 
@@ -220,8 +220,11 @@ def company_branch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def month_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per loaded month: delivered and active rows, leads and the gaps joins leave."""
-    (est,) = _tables(spark, sf_dir, "estabelecimentos")
-    return reports.month_load_report(first_publication(est), history(spark, sf_dir))
+    est, emp, cn, mu = _registry(spark, sf_dir)
+    months, stop = history_months(est, cn, mu)
+    delivered = first_publication(est)
+    loaded = delivered if stop is None else delivered.where(F.col(MONTH) < stop)
+    return reports.month_load_report(loaded, lead_history(est, emp, cn, mu, months=months))
 
 
 def approx_top_municipios(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -595,12 +598,14 @@ def reprocess_older_month(spark: SparkSession, sf_dir: str, month: str = "2024-0
 def snapshot_reload_republished(spark: SparkSession, sf_dir: str, month: str = "2024-10") -> DataFrame:
     """Reload a month from its late republication; return the history rows it adds.
 
-    The republication is staged alone (with the month's company delivery,
-    which was not republished); lookups are not reloaded.
+    The republication is staged alone, with the companies published last by
+    then; lookups are not reloaded.
     """
     wh, est, emp, cn, mu = _seeded(spark, sf_dir, "republished", all_months=True)
     later = later_publications(est, month)
-    companies = first_publication(emp, month)
+    published = [p for _, p in publication_list(later)]
+    known = [(m, p) for m, p in publication_list(emp, month) if published and p <= published[-1]]
+    companies = first_publication(emp, publications=known[-1:])
     return pipeline.month_load(
         wh, later, companies, cn.limit(0), mu.limit(0), month, load_lookup_rows=False,
         keep_appended=os.path.join(wh.root, "_appended", month),
@@ -635,16 +640,16 @@ def load_updated_months(spark: SparkSession, sf_dir: str, as_of: str = LOAD_AS_O
     return wh.read("leads").where(F.col(MONTH).isin(to_load))
 
 
-def delivery_ingest(spark: SparkSession, sf_dir: str, month: str = ARCHIVED_MONTH) -> DataFrame:
+def delivery_ingest(spark: SparkSession, sf_dir: str, month: str = ARCHIVED_MONTH, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Expand a month's archives, read the four families, stage and grow the lookups."""
     wh = _warehouse(spark, "ingest")
-    ingest_month(spark, sf_dir, wh, month)
+    ingest_month(spark, sf_dir, wh, month, encoding=encoding)
     return wh.read("estabelecimentos_raw")
 
 
 def ingest_month(
     spark: SparkSession, sf_dir: str, wh: Warehouse, month: str, build: bool = False, target: str | None = None,
-    allow_partial: bool = False,
+    allow_partial: bool = False, encoding: str = DEFAULT_ENCODING,
 ) -> dict:
     """Expand, read and stage one archived month into ``wh`` (and load it fully with ``build``).
 
@@ -660,7 +665,7 @@ def ingest_month(
         raise pipeline.IncompleteDeliveryError(f"month {month}: needed archives could not be expanded: {failed}")
     rows = {}
     for family in ("estabelecimentos", "empresas", "cnaes", "municipios"):
-        rows[family] = ingest.read_members(spark, outcomes, target, family)
+        rows[family] = ingest.read_members(spark, outcomes, target, family, encoding)
     counts = {}
     kept = {}
     for family, df in rows.items():
@@ -690,7 +695,8 @@ def ingest_month(
 
 
 def monthly_refresh(
-    spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, days: int = WINDOW_DAYS, allow_partial: bool = False
+    spark: SparkSession, sf_dir: str, as_of: str = REFRESH_AS_OF, days: int = WINDOW_DAYS, allow_partial: bool = False,
+    encoding: str = DEFAULT_ENCODING,
 ) -> DataFrame:
     """Choose complete, recently updated months; expand, read and load them; return their history rows.
 
@@ -705,7 +711,7 @@ def monthly_refresh(
         log.warning("months not loadable now: %s", skipped)
     wh, *_ = _seeded(spark, sf_dir, "refresh", all_months=True)
     for month in load:
-        ingest_month(spark, sf_dir, wh, month, build=True, allow_partial=allow_partial)
+        ingest_month(spark, sf_dir, wh, month, build=True, allow_partial=allow_partial, encoding=encoding)
     return wh.read("leads").where(F.col(MONTH).isin(load))
 
 

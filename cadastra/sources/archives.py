@@ -1,7 +1,8 @@
 """Expansion of landed ZIP archives on the executors.
 
-Each archive is one task's work: its members are streamed (never read whole)
-into ``<target>/<month>/<member>`` on shared storage.  A member is written
+An archive's directory is read first, and its members are dealt to tasks by
+size: usually one task an archive, several for one with large members.  Members
+are streamed (never read whole) into ``<target>/<month>/<member>`` on shared storage.  A member is written
 under a temporary name and renamed into place, so a retried task overwrites
 cleanly and readers never see half a member.  Member paths that are absolute
 or contain a ``..`` segment are refused and never written.  A file that is
@@ -11,6 +12,7 @@ not a ZIP archive (an empty file, an HTML error page) is reported as
 
 from __future__ import annotations
 
+import heapq
 import io
 import re
 import shutil
@@ -19,13 +21,19 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.operators.common import bounded_broadcast, materialize
 from cadastra.schemas import EXPANSION_SCHEMA
 
 COPY_CHUNK = 1 << 20
 
+# Unpacked bytes for one task, unless a single member has more.
+TASK_BYTES = 1 << 28
+# An archive's directory is at its end; one longer than this leaves the archive to a single task.
+DIRECTORY_BYTES = 1 << 20
+
 # Bytes in the smallest possible ZIP archive (an empty end-of-directory record).
 MIN_ZIP_BYTES = 22
 
@@ -58,8 +66,11 @@ def is_unsafe_member(name: str) -> bool:
     return any(part == ".." for part in name.replace("\\", "/").split("/"))
 
 
-def expand_one(arquivo: str, month: str, source, target: str, suffix: str = "") -> list[tuple]:
-    """Expand one archive (bytes or a seekable file), or its members ending in ``suffix``; return the outcome rows."""
+def expand_one(arquivo: str, month: str, source, target: str, suffix: str = "", members: set[int] | None = None) -> list[tuple]:
+    """Expand one archive (bytes or a seekable file); return the outcome rows.
+
+    Only members ending in ``suffix`` and, if given, with these places in the directory are expanded.
+    """
     try:
         handle = io.BytesIO(source) if isinstance(source, (bytes, bytearray, memoryview)) else source
         archive = zipfile.ZipFile(handle)
@@ -72,9 +83,9 @@ def expand_one(arquivo: str, month: str, source, target: str, suffix: str = "")
     # Archives of a month may name their members alike, so each has a folder of its own.
     folder = f"{root.rstrip('/')}/{month}/{arquivo}"
     with archive:
-        for info in archive.infolist():
+        for place, info in enumerate(archive.infolist()):
             member = info.filename
-            if not member.upper().endswith(suffix):
+            if not member.upper().endswith(suffix) or (members is not None and place not in members):
                 continue
             if is_unsafe_member(member):
                 rows.append((arquivo, month, member, int(info.file_size), "refused"))
@@ -109,31 +120,52 @@ def _outcome_frame(rows: list[tuple]) -> pd.DataFrame:
     return frame
 
 
+def members_by_task(tail: bytes, suffix: str = "") -> list[list[int]] | None:
+    """Places of an archive's members in groups of about equal size, one for each task; None if the directory cannot be read."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(tail)) as archive:
+            sizes = [(info.file_size, place) for place, info in enumerate(archive.infolist()) if info.filename.upper().endswith(suffix)]
+    except Exception:
+        return None
+    groups = [(0, number, []) for number in range(max(1, min(len(sizes), -(-sum(size for size, _ in sizes) // TASK_BYTES))))]
+    for size, place in sorted(sizes, reverse=True):
+        held, number, places = heapq.heappop(groups)
+        heapq.heappush(groups, (held + size, number, [*places, place]))
+    return [places for _, _, places in groups]
+
+
+def deal_members(archives: DataFrame, suffix: str = "") -> DataFrame:
+    """``archives`` (``_nome, _mes, _conteudo``) with a row and a task for each group of members, ``_membros``."""
+    rows = archives.withColumn("_id", F.xxhash64("_nome", "_mes", "_conteudo"))
+
+    def directories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(i, group) for i, tail in zip(batch["_id"], batch["_fim"]) for group in members_by_task(tail or b"", suffix) or [None]]
+            yield pd.DataFrame(found, columns=["_id", "_membros"])
+
+    tails = rows.select("_id", F.substring("_conteudo", -DIRECTORY_BYTES, DIRECTORY_BYTES).alias("_fim"))
+    groups = materialize(tails.mapInPandas(directories, "_id bigint, _membros array<int>").distinct())
+    # A row for each group, without any content, is little enough to be numbered in one place.
+    numbered = groups.withColumn("_tarefa", F.row_number().over(Window.orderBy("_id", "_membros")))
+    return rows.join(bounded_broadcast(numbered), "_id").repartitionById(max(1, groups.count()), "_tarefa")
+
+
 def expand_archive_rows(
-    archives: DataFrame,
-    target: str,
-    partitions: int | None = None,
-    name: str = "nome",
-    month: str = "data_referencia",
-    content: str = "conteudo",
-    suffix: str = "",
+    archives: DataFrame, target: str, name: str = "nome", month: str = "data_referencia", content: str = "conteudo", suffix: str = ""
 ) -> DataFrame:
     """Lazy outcome rows for archives held inline as binary (``nome, data_referencia, conteudo``).
 
-    ``partitions`` spreads archives over tasks (one archive per task when it
-    equals the archive count).  The result re-runs the expansion each time it
-    is evaluated; materialise it once (see ``cadastra.plans.ingest``).
+    The result re-runs the expansion each time it is evaluated; materialise it
+    once (see ``cadastra.plans.ingest``).
     """
     _ship_with_tasks()
-    rows = archives.select(F.col(name).alias("_nome"), F.col(month).alias("_mes"), F.col(content).alias("_conteudo"))
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = deal_members(archives.select(F.col(name).alias("_nome"), F.col(month).alias("_mes"), F.col(content).alias("_conteudo")), suffix)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[tuple] = []
-            for arquivo, mes, data in zip(batch["_nome"], batch["_mes"], batch["_conteudo"]):
-                out.extend(expand_one(arquivo, mes, data if data is not None else b"", target, suffix))
+            for arquivo, mes, data, members in zip(batch["_nome"], batch["_mes"], batch["_conteudo"], batch["_membros"]):
+                out.extend(expand_one(arquivo, mes, data if data is not None else b"", target, suffix, None if members is None else set(members)))
             yield _outcome_frame(out)
 
     return rows.mapInPandas(expand, EXPANSION_SCHEMA)

@@ -24,11 +24,10 @@ def start_archive_stream(
 
     def expand_batch(batch: DataFrame, batch_id: int) -> None:
         ordered = batch.orderBy("modificado_em")
-        n = ordered.select("nome").count()
-        if n == 0:
+        if ordered.isEmpty():
             return
         (
-            expand_archive_rows(ordered, target, partitions=n)
+            expand_archive_rows(ordered, target)
             .write.mode("overwrite")
             .parquet(os.path.join(outcomes, f"lote={batch_id}"))
         )

@@ -74,7 +74,7 @@ def test_file_based_expansion_matches_inline(spark, scratch):
         rows.append((path, r.nome, r.data_referencia))
     files = spark.createDataFrame(rows, "path string, nome string, data_referencia string")
     by_path = sorted(map(tuple, expand_archive_files(files, os.path.join(scratch, "a"), partitions=2).collect()))
-    inline = sorted(map(tuple, expand_archive_rows(_archives(spark), os.path.join(scratch, "b"), partitions=2).collect()))
+    inline = sorted(map(tuple, expand_archive_rows(_archives(spark), os.path.join(scratch, "b")).collect()))
     assert by_path == inline
 
 
@@ -104,3 +104,34 @@ def test_a_damaged_member_fails_its_archive_once(spark, scratch):
     want = [("Estabelecimentos1.zip", "2025-01", "error")]
     assert [tuple(r) for r in bad_archives(outcomes).collect()] == want
     assert [tuple(r) for r in failed_needed_archives(outcomes).collect()] == want
+
+
+def test_members_are_dealt_to_tasks_by_size(spark, monkeypatch):
+    from cadastra.sources import archives
+
+    # Made-up archives: twenty with a small member each, and one with four large ones.
+    small = [(f"{i}.zip", "2025-01", _zip({"a.txt": b"a" * i})) for i in range(20)]
+    large = [("large.zip", "2025-01", _zip({f"{i}.txt": bytes([i]) * 1_000 for i in range(4)}))]
+    monkeypatch.setattr(archives, "TASK_BYTES", 1_000)
+
+    def tasks(rows):
+        given = spark.createDataFrame(rows, "_nome string, _mes string, _conteudo binary")
+        dealt = archives.deal_members(given).selectExpr("_nome", "_membros", "spark_partition_id() AS task").collect()
+        return len({r.task for r in dealt}), sorted((r._nome, m) for r in dealt for m in r._membros)
+
+    assert tasks(small) == (20, sorted((name, 0) for name, _, _ in small))
+    assert tasks(large) == (4, [("large.zip", i) for i in range(4)])
+    assert archives.members_by_task(b"<html>") is None and archives.members_by_task(_zip({})) == [[]]
+
+
+def test_an_archive_spread_over_tasks_is_expanded_whole(spark, scratch, monkeypatch):
+    from cadastra.sources import archives
+
+    monkeypatch.setattr(archives, "TASK_BYTES", 100)
+    content = {f"{i}.txt": bytes([65 + i]) * 90 * i for i in range(6)}
+    given = spark.createDataFrame([("a.zip", "2025-01", _zip(content))], "nome string, data_referencia string, conteudo binary")
+    outcomes = ingest.expand(spark, given, scratch).collect()
+    assert sorted((r.membro, r.status) for r in outcomes) == [(name, "ok") for name in content]
+    for name, data in content.items():
+        with open(os.path.join(scratch, "2025-01", "a.zip", name), "rb") as file:
+            assert file.read() == data

@@ -64,3 +64,14 @@ def test_top_municipios_match_exact_counts(spark, small):
 def test_status_transitions_balance(spark, small):
     df = jobs.status_transitions(spark, small)
     assert df.where(F.col("de").eqNullSafe(F.col("para"))).count() == 0
+
+
+def test_loaded_month_without_leads_is_reported(spark):
+    from cadastra.operators.reports import month_load_report
+
+    # Made-up months: the second one has no active establishment.
+    est = spark.createDataFrame([("2024-01", "02"), ("2024-02", "08")], "data_referencia string, situacao_cadastral string")
+    leads = spark.createDataFrame([("2024-01", "A", None, "x", None)],
+                                  "data_referencia string, razao_social string, cnae_descricao string, municipio_nome string, telefone string")
+    rows = sorted(map(tuple, month_load_report(est, leads).collect()))
+    assert rows == [("2024-01", 1, 1, 1, 0, 1, 0, 1), ("2024-02", 1, 0, 0, 0, 0, 0, 0)]
