@@ -116,7 +116,7 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64),) * 3]
         if len(asked) and len(held):
-            width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, held))
+            width = max(1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, held)))
             block = Block(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
             names, rows = asked["vec_id"].to_numpy(), _matrix(asked["vector"], width)
             for at in range(0, len(names), TOGETHER):

@@ -110,3 +110,8 @@ def test_archives_store_each_payload_once(spark, scratch):
         assert rows[page_id].payload in (None, html or "")
     write_archives(table.limit(0), f"{scratch}/none")
     assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_empty_vectors_have_products_of_zero(spark):
+    vectors = spark.createDataFrame([(1, []), (2, []), (3, None)], "vec_id long, vector array<long>")
+    assert sorted(map(tuple, largest_products(vectors, vectors, 5).collect())) == [(1, 1, 2, 0), (2, 1, 1, 0)]
