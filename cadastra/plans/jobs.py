@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.operators import approx, manifest, outreach, reports, search
+from cadastra.operators import approx, identifiers, manifest, outreach, reports, search, survival
 from cadastra.operators.dimensions import (
     as_of,
     description_drift,
@@ -35,7 +35,7 @@ from cadastra.operators.leads import (
     lead_months,
     stage_companies,
 )
-from cadastra.plans import archived, ingest, pipeline
+from cadastra.plans import archived, exports, ingest, pipeline, publications
 from cadastra.plans.warehouse import Warehouse
 from cadastra.schemas import ESTABLISHMENT_KEY, EXPANSION_SCHEMA, STAGED_ESTABLISHMENT_COLUMNS
 from cadastra.session import new_run_dir
@@ -206,6 +206,19 @@ def duplicate_establishment_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.duplicate_keys(first_publication(est)).select(MONTH, *ESTABLISHMENT_KEY, "linhas", "versoes")
 
 
+def establishment_id_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The correct id behind every delivered one: zeros filled up, check digits computed."""
+    (est,) = _tables(spark, sf_dir, "estabelecimentos")
+    return identifiers.repaired_ids(est)
+
+
+def lead_life_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long establishments of each line of business stay active, by age."""
+    est, _, cn, mu = _registry(spark, sf_dir)
+    months, _ = history_months(est, cn, mu)
+    return survival.life_table(active_rows(first_publication(est)), months)
+
+
 def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Establishments per registration-status change between consecutive deliveries."""
     (est,) = _tables(spark, sf_dir, "estabelecimentos")
@@ -622,6 +635,24 @@ def repair_month_snapshot(spark: SparkSession, sf_dir: str, month: str = "2024-1
     return wh.read("leads").where(F.col(MONTH) == month)
 
 
+def lead_publication_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What was known about each month's leads after every publication."""
+    est, emp, cn, mu = _registry(spark, sf_dir)
+    months, stop = history_months(est, cn, mu)
+    loaded = [m for m in _staged_months(est) if stop is None or m < stop]
+    lookups = [materialize(first_seen(rows, text, loaded, stop_at_violation=False).select("codigo", text))
+               for rows, (_, text) in zip((cn, mu), pipeline.LOOKUPS, strict=True)]
+    return publications.lead_versions(est, emp, *lookups)
+
+
+def lead_export(spark: SparkSession, sf_dir: str, month: str = LATEST_MONTH) -> DataFrame:
+    """Write a month's leads to text files by state; return the rows as read back from the files."""
+    wh = _warehouse(spark, "export")
+    wh.append("leads", history(spark, sf_dir, until=month).where(F.col(MONTH) == month))
+    exports.export_month(wh, month)
+    return exports.read_export(wh, month)
+
+
 def load_updated_months(spark: SparkSession, sf_dir: str, as_of: str = LOAD_AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
     """Load the staged months updated within the window, oldest first; return their history rows."""
     (ls,) = _tables(spark, sf_dir, "listagens")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,6 +183,24 @@ class Warehouse:
         rows.repartitionByRange("cnpj").sortWithinPartitions("cnpj").write.parquet(f"{self.path(REPLACED_MONTHS)}/{version}")
         self._write_text_atomically(version, REPLACED_MONTHS, f"{month}.month")
 
+    # ------------------------------------------------------------- published
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder and make it what ``name`` stands for, at once; return the folder.
+
+        What this process published before under the name is removed.
+        """
+        version = f"v-{uuid.uuid4().hex}"
+        write(f"{self.path(name)}/{version}")
+        self.switch(name, version)
+        return f"{self.path(name)}/{version}"
+
+    def published(self, name: str) -> str:
+        """The folder that ``name`` stands for."""
+        version = self._read_text(name, POINTER)
+        if version is None:
+            raise FileNotFoundError(f"nothing is published as {name}")
+        return f"{self.path(name)}/{version}"
+
     # -------------------------------------------------------------- progress
     def finished_months(self, run: str = "backfill") -> set[str]:
         """Months recorded as fully loaded by ``run``."""

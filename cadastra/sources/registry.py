@@ -94,3 +94,25 @@ def latest_versions(df: DataFrame, month: str, key: list[str]) -> DataFrame:
     same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
     joined = rows.join(bounded_broadcast(last), same, "left")
     return joined.where(F.col("_last").isNull() | (F.col("publicado_em") == F.col("_last"))).select(*rows.columns)
+
+
+def versions_in_force(df: DataFrame, key: list[str], states: DataFrame) -> DataFrame:
+    """Rows of ``df`` for each state of their month in which they hold, with the columns of ``states``.
+
+    ``states`` (``data_referencia, de``, in microseconds) has a row for each
+    publication.  A row holds from its own publication until another one has
+    the same ``key`` (NULLs are equal).  As above, only the keys of later
+    publications are gathered.
+    """
+    firsts: dict[str, int] = {}
+    for month, instant in publication_list(df):
+        firsts.setdefault(month, instant)
+    later = df.where(~_publication_filter(sorted(firsts.items())))
+    names = ["data_referencia", *key]
+    again = later.groupBy(*(F.col(c).alias(f"_{c}") for c in names)).agg(F.collect_set(F.unix_micros("publicado_em")).alias("_again"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names))
+    own = F.unix_micros("publicado_em")
+    until = F.array_min(F.filter("_again", lambda at: at > own))
+    held = df.join(bounded_broadcast(again), same, "left").select(*df.columns, own.alias("_from"), until.alias("_until"))
+    holds = (F.col("de") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("de") < F.col("_until")))
+    return held.join(F.broadcast(states), "data_referencia").where(holds).drop("_from", "_until")
