@@ -615,6 +615,10 @@ def snapshot_reload_republished(spark: SparkSession, sf_dir: str, month: str = "
     then; lookups are not reloaded.
     """
     wh, est, emp, cn, mu = _seeded(spark, sf_dir, "republished", all_months=True)
+    return _load_republished(wh, est, emp, cn, mu, month)
+
+
+def _load_republished(wh: Warehouse, est: DataFrame, emp: DataFrame, cn: DataFrame, mu: DataFrame, month: str) -> DataFrame:
     later = later_publications(est, month)
     published = [p for _, p in publication_list(later)]
     known = [(m, p) for m, p in publication_list(emp, month) if published and p <= published[-1]]
@@ -635,6 +639,17 @@ def repair_month_snapshot(spark: SparkSession, sf_dir: str, month: str = "2024-1
     return wh.read("leads").where(F.col(MONTH) == month)
 
 
+def storage_maintenance(spark: SparkSession, sf_dir: str, month: str = LATEST_MONTH, loads: int = 10) -> DataFrame:
+    """Merge the small files that a republication and many loads of a month leave; return rows and files by table."""
+    wh, est, emp, cn, mu = _seeded(spark, sf_dir, "maintenance", all_months=True)
+    _load_republished(wh, est, emp, cn, mu, "2024-10")
+    rows = _one_month(est, emp, cn, mu, month)
+    for _ in range(loads):
+        pipeline.month_load(wh, *rows, month)
+    wh.merge_files()
+    return wh.contents()
+
+
 def lead_publication_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What was known about each month's leads after every publication."""
     est, emp, cn, mu = _registry(spark, sf_dir)
@@ -787,3 +802,25 @@ def archive_stream_expand(spark: SparkSession, sf_dir: str) -> DataFrame:
     query = start_archive_stream(read_stream(spark, sf_dir, "pacotes", 1), target, outcomes, os.path.join(target, "_checkpoint"))
     run_until_idle(query)
     return read_outcomes(spark, outcomes)
+
+
+def load_when_complete(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load each month as soon as the last archive that its listing expects has landed; return the history."""
+    from cadastra.streaming import completeness
+    from cadastra.streaming.archives import run_until_idle
+
+    (listings,) = _tables(spark, sf_dir, "listagens")
+    est, emp, cn, mu = _registry(spark, sf_dir)
+    staged = _staged_months(est)
+    wh = _warehouse(spark, "complete")
+
+    def load(month: str) -> None:
+        if month in staged:
+            pipeline.month_load(wh, *_one_month(est, emp, cn, mu, month), month)
+        else:
+            ingest_month(spark, sf_dir, wh, month, build=True)
+
+    expected = materialize(manifest.relevant_archives(listings))
+    run_until_idle(completeness.start_loading(spark, sf_dir, wh, expected, load, new_run_dir(spark, "checkpoint")))
+    completeness.load_whole(wh, expected, load)
+    return wh.read("leads")

@@ -3,14 +3,16 @@
 * Replaced tables (staging, ``leads_current``) are written beside the live
   version and switched by rewriting a small pointer file, so readers see
   either the old or the new table, never an empty or half-written one.
-  Versions superseded within the same process are removed; older ones are
-  left for a separate clean-up (rename is not atomic on object stores, so
+  Of the versions that a process made, it keeps the live one and the one
+  before, which readers may still hold, and removes older ones; those of
+  other processes are left alone (rename is not atomic on object stores, so
   there the switch is only as safe as the store's single-object write).
 * Insert-only tables (lookups, history) only ever receive appends of rows
   whose keys are absent; the history is partitioned by month so a month's
   check reads only that month.  A whole month can also be replaced: its new
   rows are written to a folder of their own, and one small pointer file makes
   readers take them instead.  Readers that have started keep the old files.
+  ``merge_files`` replaces small files by larger ones in the same way.
 * Finished months are recorded, so an interrupted load resumes where it
   stopped.
 
@@ -22,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +52,10 @@ APPENDED = {
 POINTER = "_CURRENT"
 # Months of the history that were replaced: a folder for each version, and the version that counts.
 REPLACED_MONTHS = "leads_replaced"
+# Lookups whose files were merged: their current version.
+MERGED = "_merged"
+# Size of a merged data file.
+FILE_BYTES = 128 << 20
 
 
 class Warehouse:
@@ -60,7 +67,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs, self._fs_root = _filesystem(self.root)
-        self._made_here: dict[str, str] = {}
+        self._made_here: dict[str, list[tuple[str, ...]]] = {}
 
     # ----------------------------------------------------------------- paths
     def path(self, table: str) -> str:
@@ -107,12 +114,16 @@ class Warehouse:
             if version is None:
                 raise FileNotFoundError(f"table {table} does not exist; run setup first")
             return self.spark.read.schema(REPLACED[table]).parquet(f"{self.path(table)}/{version}")
-        rows = self.spark.read.schema(APPENDED[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(APPENDED[table]).parquet(self._appended_folder(table))
         if table == "leads" and (replaced := self.replaced_months()):
             instead = self.spark.read.schema(APPENDED[table]).parquet(*(f"{self.path(REPLACED_MONTHS)}/{v}" for v in replaced.values()))
             return rows.where(~F.col("data_referencia").isin(list(replaced))).unionByName(instead)
         return rows
 
+    def _appended_folder(self, table: str) -> str:
+        merged = self._read_text(f"{table}{MERGED}", POINTER)
+        return f"{self.path(table)}{MERGED}/{merged}" if merged else self.path(table)
+
     def replaced_months(self) -> dict[str, str]:
         """Months of the history that were replaced, with the folder of their current version."""
         from pyarrow import fs
@@ -142,13 +153,16 @@ class Warehouse:
         """Remove a version this process wrote and never made visible."""
         self._fs.delete_dir(self._fs_path(table, version))
 
-    def switch(self, table: str, version: str) -> None:
-        """Make ``version`` the live table (one small atomic pointer write)."""
-        previous = self._made_here.get(table)
+    def switch(self, table: str, version: str, keep: int = 1) -> None:
+        """Make ``version`` the live table (one small atomic pointer write); ``keep`` older ones of this process stay."""
         self._write_text_atomically(version, table, POINTER)
-        self._made_here[table] = version
-        if previous:
-            self._fs.delete_dir(self._fs_path(table, previous))
+        self._supersede(table, (table, version), keep)
+
+    def _supersede(self, name: str, folder: tuple[str, ...], keep: int = 1) -> None:
+        made = self._made_here.setdefault(name, [])
+        made.append(folder)
+        while len(made) > keep + 1:
+            self._fs.delete_dir(self._fs_path(*made.pop(0)))
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as a new version beside the live one, then switch the pointer."""
@@ -174,24 +188,76 @@ class Warehouse:
             rows = rows.repartitionByRange("data_referencia", "cnpj").sortWithinPartitions("data_referencia", "cnpj")
             rows.write.mode("append").partitionBy("data_referencia").parquet(self.path(table))
         else:
-            rows.write.mode("append").parquet(self.path(table))
+            rows.write.mode("append").parquet(self._appended_folder(table))
 
-    def replace_month(self, month: str, df: DataFrame) -> None:
-        """Make ``df`` (lead columns) all there is of ``month`` in the history; readers see the old or the new month."""
+    def replace_month(self, month: str, df: DataFrame, files: int | None = None) -> None:
+        """Make ``df`` (lead columns) all there is of ``month`` in the history; readers see the old or the new month.
+
+        Spark chooses the number of ``files`` if it is not given.
+        """
         version = f"{month}-{uuid.uuid4().hex}"
         rows = df.withColumn("data_referencia", F.lit(month)).select(*APPENDED["leads"].fieldNames())
-        rows.repartitionByRange("cnpj").sortWithinPartitions("cnpj").write.parquet(f"{self.path(REPLACED_MONTHS)}/{version}")
+        ranges = rows.repartitionByRange(*([files] if files else []), "cnpj")
+        ranges.sortWithinPartitions("cnpj").write.parquet(f"{self.path(REPLACED_MONTHS)}/{version}")
         self._write_text_atomically(version, REPLACED_MONTHS, f"{month}.month")
+        self._supersede(f"{REPLACED_MONTHS}/{month}", (REPLACED_MONTHS, version))
+
+    # ----------------------------------------------------------- maintenance
+    def _data_files(self, folder: str) -> list[int]:
+        """Sizes of the data files right in a folder."""
+        from pyarrow import fs
+
+        found = self._fs.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return [i.size for i in found if i.base_name.endswith(".parquet") and not i.base_name.startswith(("_", "."))]
+
+    def merge_files(self, file_bytes: int = FILE_BYTES) -> None:
+        """Write lookups, and months of the history, that lie in more files than their size calls for anew.
+
+        Each load appends files of its own, however few rows it adds.  The
+        rows stay the same, and readers see the old or the new files.  A merge
+        that is stopped changes nothing.
+        """
+        def wanted(sizes: list[int]) -> int | None:
+            fewer = max(1, -(-sum(sizes) // file_bytes))
+            return fewer if fewer < len(sizes) else None
+
+        for table in ("dim_cnae", "dim_municipio"):
+            below = self._appended_folder(table).removeprefix(self.root).strip("/")
+            if files := wanted(self._data_files(self._fs_path(below))):
+                rows = self.read(table).repartition(files)
+                self.publish(f"{table}{MERGED}", rows.write.parquet, keep=1)
+        replaced = self.replaced_months()
+        for month in sorted({*replaced, *self._partitions("leads")}):
+            folder = (REPLACED_MONTHS, replaced[month]) if month in replaced else ("leads", f"data_referencia={month}")
+            if files := wanted(self._data_files(self._fs_path(*folder))):
+                self.replace_month(month, self.read("leads").where(F.col("data_referencia") == month), files)
+
+    def _partitions(self, table: str) -> list[str]:
+        from pyarrow import fs
+
+        found = self._fs.get_file_info(fs.FileSelector(self._fs_path(table), allow_not_found=True))
+        return [i.base_name.partition("=")[2] for i in found if "=" in i.base_name]
+
+    def contents(self) -> DataFrame:
+        """``tabela, data_referencia, linhas, arquivos``: rows and the files that hold them, by month for the history."""
+        counts = F.count("*").alias("linhas"), F.count_distinct("_file").alias("arquivos")
+        parts = []
+        for table in (*REPLACED, *APPENDED):
+            month = F.col("data_referencia") if table == "leads" else F.lit(None).cast("string")
+            rows = self.read(table).select(month.alias("data_referencia"), F.input_file_name().alias("_file"))
+            found = rows.groupBy("data_referencia").agg(*counts) if table == "leads" else rows.agg(*counts).withColumn("data_referencia", F.lit(None).cast("string"))
+            parts.append(found.select(F.lit(table).alias("tabela"), "data_referencia", "linhas", "arquivos"))
+        return reduce(DataFrame.unionByName, parts)
 
     # ------------------------------------------------------------- published
-    def publish(self, name: str, write: Callable[[str], None]) -> str:
+    def publish(self, name: str, write: Callable[[str], None], keep: int = 0) -> str:
         """Have ``write`` fill a new folder and make it what ``name`` stands for, at once; return the folder.
 
-        What this process published before under the name is removed.
+        Of what this process published before under the name, the last ``keep`` folders stay.
         """
         version = f"v-{uuid.uuid4().hex}"
         write(f"{self.path(name)}/{version}")
-        self.switch(name, version)
+        self.switch(name, version, keep)
         return f"{self.path(name)}/{version}"
 
     def published(self, name: str) -> str:
