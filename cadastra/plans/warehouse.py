@@ -54,6 +54,8 @@ POINTER = "_CURRENT"
 REPLACED_MONTHS = "leads_replaced"
 # Lookups whose files were merged: their current version.
 MERGED = "_merged"
+# Let a search for one cnpj skip files whose range of ids holds it but whose rows do not.
+ID_FILTER = {"parquet.bloom.filter.enabled#cnpj": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 # Size of a merged data file.
 FILE_BYTES = 128 << 20
 
@@ -183,10 +185,10 @@ class Warehouse:
                 month = F.col("data_referencia")
                 for (known,) in rows.where(month.isin(list(replaced))).select(month).distinct().collect():
                     added = rows.where(month == known).repartitionByRange("cnpj").sortWithinPartitions("cnpj")
-                    added.write.mode("append").parquet(f"{self.path(REPLACED_MONTHS)}/{replaced[known]}")
+                    added.write.options(**ID_FILTER).mode("append").parquet(f"{self.path(REPLACED_MONTHS)}/{replaced[known]}")
                 rows = rows.where(~month.isin(list(replaced)))
             rows = rows.repartitionByRange("data_referencia", "cnpj").sortWithinPartitions("data_referencia", "cnpj")
-            rows.write.mode("append").partitionBy("data_referencia").parquet(self.path(table))
+            rows.write.options(**ID_FILTER).mode("append").partitionBy("data_referencia").parquet(self.path(table))
         else:
             rows.write.mode("append").parquet(self._appended_folder(table))
 
@@ -198,7 +200,7 @@ class Warehouse:
         version = f"{month}-{uuid.uuid4().hex}"
         rows = df.withColumn("data_referencia", F.lit(month)).select(*APPENDED["leads"].fieldNames())
         ranges = rows.repartitionByRange(*([files] if files else []), "cnpj")
-        ranges.sortWithinPartitions("cnpj").write.parquet(f"{self.path(REPLACED_MONTHS)}/{version}")
+        ranges.sortWithinPartitions("cnpj").write.options(**ID_FILTER).parquet(f"{self.path(REPLACED_MONTHS)}/{version}")
         self._write_text_atomically(version, REPLACED_MONTHS, f"{month}.month")
         self._supersede(f"{REPLACED_MONTHS}/{month}", (REPLACED_MONTHS, version))
 
