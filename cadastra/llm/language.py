@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -187,11 +186,15 @@ def fill_language(documents: DataFrame) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(fit(documents))
 
-    @F.pandas_udf("string")
-    def language(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def language(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         identifier = Identifier(shared.value) if shared.value else None
+
+        def predict(text: str | None) -> str | None:
+            return identifier.predict(text)[0] if identifier else UNKNOWN if HAS_LETTER(text or "") is None else None
+
         for texts in parts:
-            yield texts.map(lambda t: identifier.predict(t)[0] if identifier else UNKNOWN if HAS_LETTER(t or "") is None else None)
+            yield pa.array((predict(text.as_py()) for text in texts), pa.string())
 
     # Marked so that Spark does not run it a second time for the filter.
     predicted = documents.withColumn("_predicted", language.asNondeterministic()("text"))

@@ -39,6 +39,8 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HAS_DIGIT = re.compile(r"[0-9]").search
+# Every form, usual or loose, has one of these; texts without them need not leave the JVM.
+MAY_HOLD = r"[0-9@]|at[)\]]"
 
 LOOSE_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])(?:\+[0-9]{1,3}[ .-])?\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-][0-9]{3,4}(?![0-9A-Za-z]|[.-][0-9])")
 # Numbers as dialled inside Europe: 030 1234567, 06 12 34 56 78, 020 7946 0958 and, without a leading 0, 612 34 56 78.
@@ -206,7 +208,7 @@ def learn(documents: DataFrame) -> dict[str, np.ndarray]:
         both = [(s, True) for s in exact if s[2] in FOR] + [(s, False) for s in loose_spans(text, exact)]
         return ([{"kind": s[2], "known": known, "votes": votes(text, s)} for s, known in both],)
 
-    cast = map_rows(documents.select("text"), lambda: row, schema).select(F.explode("cast").alias("c"))
+    cast = map_rows(documents.select("text").where(F.col("text").rlike(MAY_HOLD)), lambda: row, schema).select(F.explode("cast").alias("c"))
     counts: dict[tuple[str, bool], dict] = {}
     for kind, known, pattern, n in cast.groupBy("c.kind", "c.known", "c.votes").count().collect():
         counts.setdefault((kind, known), {})[tuple(pattern)] = n
@@ -236,10 +238,23 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def mask_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with personal data masked in ``text``; NULL texts stay NULL, other columns stay as they are."""
+    """``documents`` with personal data masked in ``text``; NULL texts stay NULL, other columns stay as they are.
+
+    Only texts that may hold personal data are sent to Python, and only those
+    that change come back, so that a task holds little beside its rows.
+    """
     models = learn(documents)
-    masked = F.pandas_udf(lambda texts: texts.map(lambda t: None if t is None else mask(t, find(t, models)[1])), "string")
-    return documents.withColumn("text", masked("text"))
+
+    def changed(text: str | None) -> str | None:
+        spans = find(text, models)[1] if text else []
+        return mask(text, spans) if spans else None
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array((changed(text.as_py()) for text in texts), pa.string())
+
+    text = F.col("text")
+    return documents.withColumn("text", F.coalesce(masked(F.when(text.rlike(MAY_HOLD), text)), text))
 
 
 def written(spans: list[Span]) -> str:

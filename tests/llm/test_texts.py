@@ -8,7 +8,7 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
-from cadastra.llm import language, language_model
+from cadastra.llm import language, language_model, personal_data
 from cadastra.llm.bpe import VOCABULARY, Codec, encode_documents, read_vocabulary
 from cadastra.llm.personal_data import exact_spans, find_in_documents, learn, mask_documents, written
 
@@ -115,3 +115,17 @@ def test_personal_data_next_to_other_numbers_and_in_national_forms(documents):
     kept = ["7536784127813051 4845168114407320", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8 9 0", "05.12.24 10.30", "60 70 80 90 10", "2024 1234567"]
     masked = {r.doc_id: r.text for r in mask_documents(documents([*found, *kept, *known])).collect()}
     assert [masked[i] for i in range(len(found) + len(kept))] == [*found.values(), *kept]
+
+
+def test_masking_sends_only_texts_that_may_hold_personal_data_to_python(documents, monkeypatch):
+    search = personal_data.find
+
+    def find(text, models):
+        assert text != "nothing to see at all", "this text can hold no personal data"
+        return search(text, models)
+
+    monkeypatch.setattr(personal_data, "find", find)
+    # Made-up contact data.
+    texts = ["nothing to see at all", "to a@mail.example.com", "version 2", "mail jo (at) host (dot) com", "mail jo [at] host [dot] com", None]
+    masked = {r.doc_id: r.text for r in mask_documents(documents(texts)).collect()}
+    assert [masked[i] for i in range(6)] == [texts[0], "to <EMAIL>", "version 2", "mail <EMAIL>", "mail <EMAIL>", None]
