@@ -39,6 +39,8 @@ from cadastra.streaming.sources import read_stream
 
 FAMILIES = ("estabelecimentos", "empresas", "cnaes", "municipios")
 RUN = "stream"
+# Months that a task can write side by side; rows of further ones are sorted.
+OPEN_FILES = 16
 
 
 def delivery_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,6 +69,8 @@ def land(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     the batch id and overwrite, so a replayed batch replaces its own output.
     """
     path = os.path.join(_inbox(wh), f"lote={batch_id}")
+    # Else each task sorts its whole rows by folder first.  The setting stays within the stream's own session.
+    batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
     batch.write.mode("overwrite").partitionBy("familia", "data_referencia").parquet(path)
     landed = wh.spark.read.parquet(path)
     (

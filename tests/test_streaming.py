@@ -85,3 +85,20 @@ def test_deliveries_in_many_files_and_any_order_give_the_batch_history(spark, sm
     backfill = lead_history(*tables.values())
     assert backfill.exceptAll(got).count() == 0
     assert {r.data_referencia for r in got.exceptAll(backfill).collect()} <= {"2024-10"}
+
+
+def test_landing_does_not_sort_whole_rows(spark, scratch):
+    from cadastra.plans.warehouse import Warehouse
+    from cadastra.streaming.snapshots import land
+
+    own = spark.newSession()
+    wh = Warehouse(own, os.path.join(scratch, "wh"))
+    rows = [("empresas", f"2024-0{1 + i % 3}", str(i)) for i in range(30)]
+    batch = own.createDataFrame(rows, "familia string, data_referencia string, cnpj_basico string").selectExpr("*", "timestamp'2024-01-01' publicado_em")
+    land(wh, batch.coalesce(1), 0)
+    runs = own._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    (written,) = [p for p in plans if f"{wh.root}/_entrada" in p and "FileScan" not in p and "Scan parquet" not in p]
+    assert "Sort" not in written
+    landed = own.read.parquet(f"{wh.root}/_entrada").select("familia", "data_referencia", "cnpj_basico")
+    assert sorted(map(tuple, landed.collect())) == sorted(rows)
