@@ -1,6 +1,7 @@
 """Merging small files changes no row, disturbs no reader and keeps storage bounded."""
 
 import os
+import threading
 from collections import Counter
 
 from cadastra.plans.warehouse import Warehouse
@@ -66,3 +67,19 @@ def test_replaced_tables_keep_one_older_version(spark, scratch):
         reader.collect()  # the version that a running reader holds is still there
     folders = [f for f in os.listdir(os.path.join(wh.root, "leads_current")) if f.startswith("v-")]
     assert len(folders) == 2
+
+
+def test_months_are_merged_side_by_side(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.setup()
+    for i in range(2):
+        wh.append("leads", _leads(spark, (str(i), "2024-01"), (str(i), "2024-02")))
+    leads, both, replace = _rows(wh.read("leads")), threading.Barrier(2, timeout=60), wh.replace_month
+
+    def replace_when_both_have_begun(*args):
+        both.wait()
+        replace(*args)
+
+    monkeypatch.setattr(wh, "replace_month", replace_when_both_have_begun)
+    wh.merge_files()
+    assert _rows(wh.read("leads")) == leads and set(wh.replaced_months()) == {"2024-01", "2024-02"}
