@@ -2,8 +2,11 @@
 
 import pytest
 
-from cadastra.plans import jobs
+from cadastra.operators import history
+from cadastra.plans import jobs, pipeline
 from cadastra.schemas import COMPANY_FIELDS, ESTABLISHMENT_FIELDS
+from cadastra.sources import registry as registry_tables
+from cadastra.sources.registry import publication_list
 
 PUBLISHED = ", data_referencia string, arquivo string, publicado_em string"
 
@@ -64,3 +67,17 @@ def test_searches(spark, registry):
 def test_changes(spark, registry):
     changes = {tuple(r) for r in jobs.lead_field_changes(spark, registry).collect()}
     assert len(changes) == 1 and {"a@x", "b@x"} <= set(next(iter(changes)))
+
+
+def test_first_load_lists_deliveries_once(spark, registry, monkeypatch):
+    listed = []
+
+    def counted(df, month=None):
+        if month is None:
+            listed.append("cnpj_ordem" in df.columns)
+        return publication_list(df, month)
+
+    for module in (registry_tables, history, pipeline, jobs):
+        monkeypatch.setattr(module, "publication_list", counted, raising=False)
+    assert _rows(jobs.repair_month_snapshot(spark, registry, "2024-08")) == [CHANGED, OPENED]
+    assert sorted(listed) == [False, True]
